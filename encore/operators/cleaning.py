@@ -118,26 +118,31 @@ def clean_users(df: DataFrame) -> DataFrame:
 ARTIST_ORDER = ("artist_name", "country")
 
 
+def clean_artist_rows(df: DataFrame) -> DataFrame:
+    """Row-level artist cleaning: names cleaned, countries canonical, rows
+    without a valid id dropped. No deduplication."""
+    out = clean_artist_names(df)
+    out = canonicalize_country(out)
+    return filter_valid_id(out)
+
+
 def clean_artists(df: DataFrame, order_by=None) -> DataFrame:
     """Artists: names cleaned, countries canonical, valid ids, one row per id.
 
     The survivor per id is the smallest by cleaned name, then country, then
     the remaining columns, NULLs last."""
-    out = clean_artist_names(df)
-    out = canonicalize_country(out)
-    out = filter_valid_id(out)
-    return keep_first(out, ["artist_id"], order_by=list(order_by or ARTIST_ORDER))
+    return keep_first(clean_artist_rows(df), ["artist_id"], order_by=list(order_by or ARTIST_ORDER))
 
 
 SONG_INT_COLUMNS = ("song_id", "artist_id", "duration_sec")
 SONG_ORDER = ("song_title", "artist_id", "genre", "duration_sec")
 
 
-def clean_songs(df: DataFrame, order_by=None) -> DataFrame:
-    """Songs: titles and genres cleaned, ids and duration cast to int,
-    songs of 60 seconds or less, with a title shorter than 2 characters or
-    without a positive artist id dropped, one row per song_id (all NULL ids
-    are one key), and a length category added."""
+def clean_song_rows(df: DataFrame) -> DataFrame:
+    """Row-level song cleaning: titles and genres cleaned, ids and duration
+    cast to int, songs of 60 seconds or less, with a title shorter than 2
+    characters or without a positive artist id dropped, length category
+    added. No deduplication."""
     out = clean_song_titles(df)
     out = clean_genres(out)
     out = cast_ints(out, SONG_INT_COLUMNS)
@@ -146,5 +151,11 @@ def clean_songs(df: DataFrame, order_by=None) -> DataFrame:
         & (F.length("song_title") > 1)
         & (F.col("artist_id") > 0)
     )
-    out = keep_first(out, ["song_id"], order_by=list(order_by or SONG_ORDER))
     return categorize_length(out)
+
+
+def clean_songs(df: DataFrame, order_by=None) -> DataFrame:
+    """Songs: ``clean_song_rows`` then one row per song_id (all NULL ids are
+    one key), the smallest by title, artist, genre, duration and then the
+    remaining columns, NULLs last."""
+    return keep_first(clean_song_rows(df), ["song_id"], order_by=list(order_by or SONG_ORDER))
