@@ -31,3 +31,9 @@ def age_segment(col: str | Column) -> Column:
 
 def length_category(col: str | Column) -> Column:
     return bucket(col, LENGTH_CATEGORIES, LENGTH_CATEGORY_ABOVE)
+
+
+# DuckDB spellings; ``{x}`` is the input expression.
+AGE_SEGMENT_SQL = ("(CASE WHEN {x} <= 17 THEN 'Teen' WHEN {x} <= 40 THEN 'Adult' "
+                   "WHEN {x} <= 60 THEN 'Middle adulthood' ELSE 'Senior' END)")
+LENGTH_CATEGORY_SQL = "(CASE WHEN {x} <= 149 THEN 'Short' WHEN {x} <= 240 THEN 'Standard' ELSE 'Long' END)"

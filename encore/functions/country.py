@@ -35,3 +35,12 @@ def user_country(col: str | Column) -> Column:
     """Trimmed and upper-cased; NULL becomes "UNKNOWN", blank stays ""."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.upper(F.trim(c)), F.lit(UNKNOWN_USER_COUNTRY))
+
+
+# DuckDB spellings; ``{x}`` is the input expression.
+CANONICAL_COUNTRY_SQL = (
+    "(CASE WHEN lower(trim({x}, ' ')) IN ('india') THEN 'India' "
+    "WHEN lower(trim({x}, ' ')) IN ('united states', 'usa', 'us') THEN 'United States' "
+    "WHEN lower(trim({x}, ' ')) IN ('united kingdom', 'uk') THEN 'United Kingdom' ELSE 'Other' END)"
+)
+USER_COUNTRY_SQL = "coalesce(upper(trim({x}, ' ')), 'UNKNOWN')"

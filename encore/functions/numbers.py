@@ -59,3 +59,14 @@ def int_text(col: str | Column) -> Column:
     """An integer written as a plain decimal: no sign for positives, no padding."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("bigint").cast("string")
+
+
+# DuckDB spelling of ``lenient_int`` for text input; ``{x}`` is the input.
+LENIENT_INT_SQL = (
+    "(CASE WHEN regexp_full_match(trim({x}, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN "
+    "CASE WHEN TRY_CAST((CASE WHEN starts_with(trim({x}, ' '), '-') THEN '-' ELSE '' END) || "
+    "coalesce(nullif(regexp_extract(trim({x}, ' '), '^[+-]?0*([0-9]*)', 1), ''), '0') AS HUGEINT) "
+    "BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST((CASE WHEN starts_with(trim({x}, ' '), '-') "
+    "THEN '-' ELSE '' END) || coalesce(nullif(regexp_extract(trim({x}, ' '), '^[+-]?0*([0-9]*)', 1), ''), '0') "
+    "AS HUGEINT) AS INTEGER) END END)"
+)

@@ -57,3 +57,14 @@ def normalized_action(col: str | Column) -> Column:
 
 def is_known_action(col: str | Column) -> Column:
     return normalized_action(col).isin(*ACTIONS)
+
+
+# DuckDB spellings of the expressions above, for SQL that states results
+# independently of Spark. ``{x}`` is the input expression.
+TITLE_CASE_SQL = "array_to_string(list_transform(string_split(lower({x}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+CLEAN_ARTIST_NAME_SQL = ("regexp_replace(" + TITLE_CASE_SQL.replace("{x}", "trim({x}, ' ')")
+                         + ", '[^a-zA-Z\\s.]', '', 'g')")
+CLEAN_SONG_TITLE_SQL = ("regexp_replace(" + TITLE_CASE_SQL.replace("{x}", "trim({x}, ' ')")
+                        + ", '[^a-zA-Z0-9 ]', '', 'g')")
+CLEAN_GENRE_SQL = TITLE_CASE_SQL.replace("{x}", "trim({x}, ' ')")
+NORMALIZED_ACTION_SQL = "lower(trim({x}, ' '))"

@@ -41,3 +41,9 @@ def week_start(date_col: str | Column) -> Column:
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / MICROS_PER_SECOND
+
+
+# DuckDB spellings over TIMESTAMPTZ input; ``{x}`` is the input expression.
+UTC_TIMESTAMP_SQL = "timezone('UTC', {x})"
+UTC_DATE_SQL = "CAST(timezone('UTC', {x}) AS DATE)"
+WEEK_START_SQL = "CAST(date_trunc('week', CAST(timezone('UTC', {x}) AS DATE)) AS DATE)"

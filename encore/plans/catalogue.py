@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import canonical_country, clean_artist_name, numbers
+from encore.functions.buckets import AGE_SEGMENT_SQL, LENGTH_CATEGORY_SQL
+from encore.functions.country import CANONICAL_COUNTRY_SQL, USER_COUNTRY_SQL
+from encore.functions.numbers import LENIENT_INT_SQL
+from encore.functions.text import CLEAN_ARTIST_NAME_SQL, CLEAN_GENRE_SQL, CLEAN_SONG_TITLE_SQL, TITLE_CASE_SQL
 from encore.operators import cleaning, quality
 from encore.operators.dedup import keep_latest
 from encore.sources import tables
@@ -185,3 +189,131 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+def _x(template: str, expr: str) -> str:
+    return template.replace("{x}", expr)
+
+
+CLEAN_USERS_SQL = f"""
+SELECT user_id, name, age, {_x(USER_COUNTRY_SQL, 'country')} AS country, subscription, signup_ts, updated_ts,
+       {_x(TITLE_CASE_SQL, "split_part(name, ' ', 1)")} AS first_name,
+       coalesce({_x(TITLE_CASE_SQL, "split_part(name, ' ', 2)")}, '') AS last_name,
+       {_x(AGE_SEGMENT_SQL, 'age')} AS user_segment
+FROM user_profiles
+WHERE age BETWEEN 13 AND 85
+"""
+
+CLEAN_ARTISTS_SQL = f"""
+WITH cleaned AS (
+  SELECT artist_id, {_x(CLEAN_ARTIST_NAME_SQL, 'artist_name')} AS artist_name,
+         {_x(CANONICAL_COUNTRY_SQL, 'country')} AS country, updated_ts
+  FROM artist_feed
+  WHERE {_x(LENIENT_INT_SQL, 'artist_id')} > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY artist_name ASC NULLS LAST,
+                               country ASC NULLS LAST, updated_ts ASC NULLS LAST) AS rn
+  FROM cleaned
+)
+SELECT artist_id, artist_name, country, updated_ts FROM ranked WHERE rn = 1
+"""
+
+CLEAN_SONGS_SQL = f"""
+WITH cast_rows AS (
+  SELECT {_x(LENIENT_INT_SQL, 'song_id')} AS song_id, {_x(CLEAN_SONG_TITLE_SQL, 'song_title')} AS song_title,
+         {_x(LENIENT_INT_SQL, 'artist_id')} AS artist_id, {_x(CLEAN_GENRE_SQL, 'genre')} AS genre,
+         {_x(LENIENT_INT_SQL, 'duration_sec')} AS duration_sec, updated_ts
+  FROM song_feed
+), kept AS (
+  SELECT * FROM cast_rows WHERE duration_sec > 60 AND length(song_title) > 1 AND artist_id > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY song_title ASC NULLS LAST, artist_id ASC NULLS LAST,
+                               genre ASC NULLS LAST, duration_sec ASC NULLS LAST, updated_ts ASC NULLS LAST) AS rn
+  FROM kept
+)
+SELECT song_id, song_title, artist_id, genre, duration_sec, updated_ts,
+       {_x(LENGTH_CATEGORY_SQL, 'duration_sec')} AS length_category
+FROM ranked WHERE rn = 1
+"""
+
+USER_DIM_SQL = f"""
+WITH users AS ({CLEAN_USERS_SQL}), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_ts DESC) AS rn FROM users
+)
+SELECT user_id, first_name, last_name, age, country, user_segment, lower(trim(subscription, ' ')) AS subscription,
+       signup_ts, updated_ts
+FROM ranked WHERE rn = 1
+"""
+
+SONG_DIM_SQL = f"""
+WITH songs AS ({CLEAN_SONGS_SQL}), artists AS ({CLEAN_ARTISTS_SQL})
+SELECT s.song_id, s.song_title, s.genre, s.duration_sec, s.length_category, s.artist_id, a.artist_name,
+       a.country AS artist_country
+FROM songs s LEFT JOIN artists a ON a.artist_id = CAST(s.artist_id AS VARCHAR)
+WHERE s.song_id IS NOT NULL
+"""
+
+USER_DIM_HISTORY_SQL = f"""
+WITH users AS ({CLEAN_USERS_SQL}), versions AS (
+  SELECT DISTINCT ON (user_id, updated_ts) * FROM users
+)
+SELECT user_id, updated_ts AS valid_from,
+       lead(updated_ts) OVER (PARTITION BY user_id ORDER BY updated_ts) AS valid_to,
+       lead(updated_ts) OVER (PARTITION BY user_id ORDER BY updated_ts) IS NULL AS is_current,
+       country, user_segment, lower(trim(subscription, ' ')) AS subscription
+FROM versions
+"""
+
+SONGS_BY_GENRE_LENGTH_SQL = f"""
+WITH songs AS ({CLEAN_SONGS_SQL})
+SELECT genre, length_category, count(*) AS songs FROM songs GROUP BY ALL
+"""
+
+ARTISTS_BY_COUNTRY_SQL = f"""
+WITH artists AS ({CLEAN_ARTISTS_SQL})
+SELECT country, count(*) AS artists FROM artists GROUP BY ALL
+"""
+
+USERS_BY_SEGMENT_COUNTRY_SQL = f"""
+WITH users AS ({USER_DIM_SQL})
+SELECT user_segment, country, count(*) AS users FROM users GROUP BY ALL
+"""
+
+ORPHAN_SONGS_SQL = f"""
+WITH songs AS ({CLEAN_SONGS_SQL}), artists AS ({CLEAN_ARTISTS_SQL})
+SELECT song_id, artist_id, song_title FROM songs s
+WHERE NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = CAST(s.artist_id AS VARCHAR))
+"""
+
+SONGS_PER_ARTIST_SQL = f"""
+WITH songs AS ({CLEAN_SONGS_SQL}), artists AS ({CLEAN_ARTISTS_SQL})
+SELECT a.artist_id, a.artist_name,
+       (SELECT count(*) FROM songs s WHERE CAST(s.artist_id AS VARCHAR) = a.artist_id) AS songs
+FROM artists a
+"""
+
+COUNTRY_ALIAS_AUDIT_SQL = f"""
+WITH spellings AS (
+  SELECT country AS raw_country, 1 AS u, 0 AS a FROM user_profiles
+  UNION ALL
+  SELECT country, 0, 1 FROM artist_feed
+)
+SELECT raw_country, {_x(CANONICAL_COUNTRY_SQL, 'raw_country')} AS canonical,
+       CAST(sum(u) AS BIGINT) AS user_rows, CAST(sum(a) AS BIGINT) AS artist_rows
+FROM spellings GROUP BY raw_country
+"""
+
+ARTIST_NAME_CONFLICTS_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT artist_id, {_x(CLEAN_ARTIST_NAME_SQL, 'artist_name')} AS name
+  FROM artist_feed WHERE {_x(LENIENT_INT_SQL, 'artist_id')} > 0
+)
+SELECT artist_id, count(*) AS name_count, list_sort(list(name)) AS names
+FROM names WHERE name IS NOT NULL GROUP BY artist_id HAVING count(*) >= 2
+"""
+
+INGEST_USERS_SQL = CLEAN_USERS_SQL
+INGEST_ARTISTS_SQL = CLEAN_ARTISTS_SQL
+INGEST_SONGS_SQL = CLEAN_SONGS_SQL

@@ -199,3 +199,150 @@ def log_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_key(col: str = "event_ts"):
     return week_start(utc_date(col))
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+CLEAN_LISTENS_SQL = """
+SELECT DISTINCT ON (event_id) event_id, timezone('UTC', event_ts) AS event_ts, user_id, song_id,
+       lower(trim(action, ' ')) AS action, device, ms_played, timezone('UTC', received_ts) AS received_ts
+FROM listen_events
+WHERE lower(trim(action, ' ')) IN ('play', 'pause', 'skip', 'like')
+"""
+
+STANDARDIZE_LISTENS_SQL = CLEAN_LISTENS_SQL
+
+SESSION_EVENTS_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL}),
+e AS (SELECT * FROM l WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS opens
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)
+),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ts, opens DESC ROWS UNBOUNDED PRECEDING) AS sid
+      FROM f)
+SELECT *, min(event_ts) OVER (PARTITION BY user_id, sid) AS session_start FROM g
+"""
+
+SESSIONIZE_LISTENS_SQL = f"""
+WITH g AS ({SESSION_EVENTS_SQL})
+SELECT user_id, session_start, max(event_ts) AS session_end, count(*) AS event_count,
+       count(*) FILTER (WHERE action = 'play') AS play_count, count(DISTINCT song_id) AS distinct_songs
+FROM g GROUP BY user_id, session_start
+"""
+
+ENGAGEMENT_BY_USER_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT user_id,
+       count(*) FILTER (WHERE action = 'play') AS plays, count(*) FILTER (WHERE action = 'skip') AS skips,
+       count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'pause') AS pauses,
+       CASE WHEN count(*) FILTER (WHERE action = 'play') > 0 THEN
+         count(*) FILTER (WHERE action = 'skip') / count(*) FILTER (WHERE action = 'play') END AS skip_rate,
+       CASE WHEN count(*) FILTER (WHERE action = 'play') > 0 THEN
+         count(*) FILTER (WHERE action = 'like') / count(*) FILTER (WHERE action = 'play') END AS like_rate,
+       CAST(coalesce(sum(ms_played) FILTER (WHERE ms_played >= 0), 0) AS BIGINT) AS listened_ms
+FROM l WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+ENGAGEMENT_BY_SONG_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT song_id,
+       count(*) FILTER (WHERE action = 'play') AS plays, count(*) FILTER (WHERE action = 'skip') AS skips,
+       count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'pause') AS pauses,
+       count(DISTINCT user_id) AS listeners,
+       CASE WHEN count(*) FILTER (WHERE action = 'play') > 0 THEN
+         count(*) FILTER (WHERE action = 'skip') / count(*) FILTER (WHERE action = 'play') END AS skip_rate,
+       CASE WHEN count(*) FILTER (WHERE action = 'play') > 0 THEN
+         count(*) FILTER (WHERE action = 'like') / count(*) FILTER (WHERE action = 'play') END AS like_rate
+FROM l WHERE song_id IS NOT NULL GROUP BY song_id
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT CAST(event_ts AS DATE) AS event_date, action, count(*) AS events, count(DISTINCT user_id) AS listeners
+FROM l WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+WEEKLY_ACTIVITY_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, action, count(*) AS events,
+       count(DISTINCT user_id) AS listeners
+FROM l WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT CAST(timezone('UTC', received_ts) AS DATE) AS received_date, count(*) AS rows,
+       count(DISTINCT event_id) AS distinct_events, count(*) - count(DISTINCT event_id) AS redelivered
+FROM listen_events GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, event_ts, received_ts FROM listen_events
+           WHERE event_ts IS NOT NULL),
+g AS (SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+             (epoch_us(received_ts) - epoch_us(event_ts)) / 1e6 AS lag FROM e)
+SELECT event_date, count(*) AS events, count(*) FILTER (WHERE lag > 3600) AS late_events,
+       count(*) FILTER (WHERE lag > 86400) AS very_late_events, max(lag) AS max_lag_sec
+FROM g GROUP BY event_date
+"""
+
+ORPHAN_LISTENS_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL}), songs AS ({catalogue.CLEAN_SONGS_SQL})
+SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS listens,
+       count(*) FILTER (WHERE user_id IS NULL) AS anonymous,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_profiles))
+         AS unknown_user,
+       count(*) FILTER (WHERE song_id IS NULL) AS missing_song,
+       count(*) FILTER (WHERE song_id IS NOT NULL AND song_id NOT IN
+         (SELECT song_id FROM songs WHERE song_id IS NOT NULL)) AS unknown_song
+FROM l WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_LISTENING_PROFILE_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT CAST(hour(event_ts) AS INTEGER) AS hour_of_day, device, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners
+FROM l WHERE action = 'play' AND event_ts IS NOT NULL GROUP BY ALL
+"""
+
+DEVICE_MIX_DAILY_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL}),
+g AS (SELECT CAST(event_ts AS DATE) AS event_date, device, count(*) AS events FROM l
+      WHERE event_ts IS NOT NULL GROUP BY ALL)
+SELECT event_date, device, events, events / sum(events) OVER (PARTITION BY event_date) AS share FROM g
+"""
+
+LISTEN_TIME_PER_USER_DAY_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT user_id, CAST(event_ts AS DATE) AS event_date, count(*) AS events,
+       coalesce(sum(ms_played) FILTER (WHERE ms_played >= 0), 0) / 60000.0 AS minutes_played
+FROM l WHERE user_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL
+"""
+
+USER_SONG_AFFINITY_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL})
+SELECT user_id, song_id, count(*) FILTER (WHERE action = 'play') AS plays,
+       count(*) FILTER (WHERE action = 'skip') AS skips, count(*) FILTER (WHERE action = 'like') AS likes,
+       CAST(coalesce(sum(ms_played) FILTER (WHERE ms_played >= 0), 0) AS BIGINT) AS listened_ms,
+       max(event_ts) AS last_event_ts
+FROM l WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL
+"""
+
+LOG_OFFSET_SUMMARY_SQL = """
+SELECT topic, kafka_partition, count(*) AS records, min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing_offsets,
+       timezone('UTC', min(broker_ts)) AS first_broker_ts, timezone('UTC', max(broker_ts)) AS last_broker_ts
+FROM activity_log GROUP BY ALL
+"""
+
+ENRICH_LISTENS_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL}), s AS ({SESSION_EVENTS_SQL}),
+songs AS ({catalogue.SONG_DIM_SQL}), users AS ({catalogue.USER_DIM_SQL})
+SELECT l.event_id, l.event_ts, l.user_id, l.song_id, l.action, l.ms_played, songs.song_title, songs.genre,
+       songs.length_category, songs.artist_id, songs.artist_name, songs.artist_country, users.user_segment,
+       users.country AS user_country, s.session_start
+FROM l LEFT JOIN s ON s.event_id = l.event_id
+LEFT JOIN songs ON songs.song_id = l.song_id
+LEFT JOIN users ON users.user_id = l.user_id
+"""
