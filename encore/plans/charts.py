@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import canonical_country
+from encore.functions.country import CANONICAL_COUNTRY_SQL
 from encore.functions.timeparts import utc_date, week_start
 from encore.operators import activity
 from encore.operators.ranking import top_k
 from encore.plans import catalogue
-from encore.plans.listening import attach_songs, attach_users, clean_listens
+from encore.plans.listening import CLEAN_LISTENS_SQL, attach_songs, attach_users, clean_listens
 
 CANONICAL_LISTENER_COUNTRIES = ("India", "United States", "United Kingdom")
 
@@ -96,9 +97,9 @@ def genre_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row with the date run, broadcast to every genre.
     grid = genres.join(F.broadcast(bounds), how="cross").select(
         "genre", "__lo", F.explode(F.sequence("__lo", "__hi")).alias("event_date"))
-    filled = grid.join(daily, grid["genre"].eqNullSafe(daily["genre"]) & (grid["event_date"] == daily["event_date"]),
-                       "left").select(grid["genre"], grid["event_date"], grid["__lo"],
-                                      F.coalesce(daily["plays"], F.lit(0)).alias("plays"))
+    counted = daily.select(F.col("genre").alias("__g"), F.col("event_date").alias("__d"), F.col("plays").alias("__n"))
+    filled = grid.join(counted, grid["genre"].eqNullSafe(counted["__g"]) & (grid["event_date"] == counted["__d"]),
+                       "left").select("genre", "event_date", "__lo", F.coalesce("__n", F.lit(0)).alias("plays"))
     w = Window.partitionBy("genre").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
     in_window = F.least(F.lit(7), F.datediff("event_date", "__lo") + 1)
     return filled.select("genre", "event_date", F.col("plays").cast("bigint").alias("plays"),
@@ -206,3 +207,143 @@ def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = per_song.groupBy(F.col("event_date").alias("__d")).agg(F.sum("plays_est").alias("__total"))
     j = per_song.join(per_day, per_song["event_date"] == per_day["__d"])
     return j.where(F.col("plays_est") >= 0.01 * F.col("__total")).select("event_date", "song_id", "plays_est")
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+
+_PLAYS = f"(SELECT * FROM ({CLEAN_LISTENS_SQL}) WHERE action = 'play')"
+
+TOP_SONGS_DAILY_SQL = f"""
+WITH p AS (SELECT CAST(event_ts AS DATE) AS event_date, song_id, count(*) AS plays FROM {_PLAYS}
+           WHERE event_ts IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY event_date ORDER BY plays DESC, song_id) AS INTEGER) AS rank
+      FROM p),
+songs AS ({catalogue.SONG_DIM_SQL})
+SELECT r.event_date, r.rank, r.song_id, r.plays, songs.song_title
+FROM r LEFT JOIN songs ON songs.song_id = r.song_id WHERE r.rank <= 10
+"""
+
+WEEKLY_CHART_SQL = f"""
+WITH p AS (SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, song_id, count(*) AS plays
+           FROM {_PLAYS} WHERE event_ts IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song_id)
+                                    AS INTEGER) AS rank FROM p) WHERE rank <= 50)
+SELECT c.week_start, c.rank, c.song_id, c.plays, prev.rank AS prev_rank
+FROM c LEFT JOIN c AS prev ON prev.song_id = c.song_id AND prev.week_start = c.week_start - INTERVAL 7 DAY
+"""
+
+_PLAYS_WITH_ARTIST_AND_LISTENER = f"""
+SELECT p.*, s.artist_id, s.artist_name, s.artist_country,
+       {CANONICAL_COUNTRY_SQL.replace("{x}", "u.country")} AS listener_country
+FROM {_PLAYS} p
+JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = p.song_id
+JOIN ({catalogue.USER_DIM_SQL}) u ON u.user_id = p.user_id
+WHERE s.artist_country IS NOT NULL
+"""
+
+TOP_ARTISTS_BY_LISTENER_COUNTRY_SQL = f"""
+WITH j AS ({_PLAYS_WITH_ARTIST_AND_LISTENER}),
+g AS (SELECT listener_country, artist_id, artist_name, count(*) AS plays FROM j GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY listener_country ORDER BY plays DESC, artist_id)
+                     AS INTEGER) AS rank FROM g)
+SELECT listener_country, rank, artist_id, artist_name, plays FROM r WHERE rank <= 5
+"""
+
+HOME_COUNTRY_SHARE_SQL = f"""
+WITH j AS ({_PLAYS_WITH_ARTIST_AND_LISTENER})
+SELECT listener_country, count(*) AS plays, count(*) FILTER (WHERE artist_country = listener_country) AS home_plays,
+       count(*) FILTER (WHERE artist_country = listener_country) / count(*) AS home_share
+FROM j WHERE listener_country IN ('India', 'United States', 'United Kingdom') GROUP BY ALL
+"""
+
+GENRE_DAILY_TREND_SQL = f"""
+WITH j AS (SELECT s.genre, CAST(p.event_ts AS DATE) AS event_date FROM {_PLAYS} p
+           JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = p.song_id WHERE p.event_ts IS NOT NULL),
+bounds AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM j),
+dates AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS event_date, lo FROM bounds),
+genres AS (SELECT DISTINCT genre FROM j),
+daily AS (SELECT genre, event_date, count(*) AS plays FROM j GROUP BY ALL),
+grid AS (SELECT g.genre, d.event_date, d.lo, coalesce(daily.plays, 0) AS plays FROM genres g CROSS JOIN dates d
+         LEFT JOIN daily ON daily.genre IS NOT DISTINCT FROM g.genre AND daily.event_date = d.event_date)
+SELECT genre, event_date, plays,
+       sum(plays) OVER (PARTITION BY genre ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         / least(7, event_date - lo + 1) AS plays_7d_avg
+FROM grid
+"""
+
+SKIP_RATE_BY_LENGTH_SQL = f"""
+WITH j AS (SELECT l.action, s.length_category FROM ({CLEAN_LISTENS_SQL}) l
+           JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = l.song_id)
+SELECT length_category, count(*) FILTER (WHERE action = 'play') AS plays,
+       count(*) FILTER (WHERE action = 'skip') AS skips,
+       CASE WHEN count(*) FILTER (WHERE action = 'play') > 0 THEN
+         count(*) FILTER (WHERE action = 'skip') / count(*) FILTER (WHERE action = 'play') END AS skip_rate
+FROM j GROUP BY ALL
+"""
+
+LISTENING_BY_SEGMENT_SQL = f"""
+WITH j AS (SELECT l.user_id, l.action, u.user_segment FROM ({CLEAN_LISTENS_SQL}) l
+           JOIN ({catalogue.USER_DIM_SQL}) u ON u.user_id = l.user_id)
+SELECT user_segment, count(DISTINCT user_id) AS listeners, count(*) FILTER (WHERE action = 'play') AS plays,
+       count(*) FILTER (WHERE action = 'skip') AS skips, count(*) FILTER (WHERE action = 'like') AS likes,
+       count(*) FILTER (WHERE action = 'play') / count(DISTINCT user_id) AS plays_per_listener
+FROM j GROUP BY ALL
+"""
+
+SUBSCRIPTION_ENGAGEMENT_SQL = f"""
+WITH per_user AS (SELECT user_id, count(*) FILTER (WHERE action = 'play') AS plays,
+                         coalesce(sum(ms_played) FILTER (WHERE ms_played >= 0), 0) AS ms
+                  FROM ({CLEAN_LISTENS_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id),
+j AS (SELECT u.subscription, p.user_id AS active, p.plays, p.ms FROM ({catalogue.USER_DIM_SQL}) u
+      LEFT JOIN per_user p ON p.user_id = u.user_id)
+SELECT subscription, count(*) AS users, count(active) AS active_users, CAST(coalesce(sum(plays), 0) AS BIGINT) AS plays,
+       CASE WHEN count(active) > 0 THEN coalesce(sum(ms), 0) / 60000.0 / count(active) END AS minutes_per_active_user
+FROM j GROUP BY ALL
+"""
+
+ARTIST_REACH_WEEKLY_SQL = f"""
+WITH j AS (SELECT l.*, s.artist_id FROM ({CLEAN_LISTENS_SQL}) l JOIN ({catalogue.SONG_DIM_SQL}) s
+           ON s.song_id = l.song_id WHERE l.event_ts IS NOT NULL)
+SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, artist_id, count(DISTINCT user_id) AS listeners,
+       count(*) FILTER (WHERE action = 'play') AS plays
+FROM j GROUP BY ALL
+"""
+
+SONG_COMPLETION_RATE_SQL = f"""
+WITH j AS (SELECT s.song_id, least(p.ms_played / (s.duration_sec * 1000.0), 1.0) AS completion FROM {_PLAYS} p
+           JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = p.song_id WHERE p.ms_played >= 0)
+SELECT song_id, count(*) AS measured_plays, avg(completion) AS avg_completion FROM j GROUP BY ALL
+"""
+
+SONG_DISCOVERY_SQL = f"""
+WITH p AS (SELECT * FROM {_PLAYS} WHERE event_ts IS NOT NULL AND song_id IS NOT NULL),
+f AS (SELECT song_id, min(event_ts) AS first_play_ts FROM p GROUP BY song_id)
+SELECT f.song_id, f.first_play_ts, count(*) AS first_week_plays, count(DISTINCT p.user_id) AS first_week_listeners
+FROM f JOIN p ON p.song_id = f.song_id AND p.event_ts < f.first_play_ts + INTERVAL 7 DAY
+GROUP BY ALL
+"""
+
+USER_TOP_GENRE_SQL = f"""
+WITH j AS (SELECT p.user_id, s.genre FROM {_PLAYS} p JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = p.song_id
+           WHERE p.user_id IS NOT NULL AND s.genre IS NOT NULL),
+g AS (SELECT user_id, genre, count(*) AS n FROM j GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, genre) AS rn,
+             sum(n) OVER (PARTITION BY user_id) AS total FROM g)
+SELECT user_id, genre AS top_genre, n AS genre_plays, n / total AS genre_share FROM r WHERE rn = 1
+"""
+
+CATALOGUE_COVERAGE_SQL = f"""
+WITH played AS (SELECT DISTINCT song_id FROM ({CLEAN_LISTENS_SQL}) WHERE song_id IS NOT NULL),
+s AS (SELECT d.genre, d.song_id IN (SELECT song_id FROM played) AS was_played FROM ({catalogue.SONG_DIM_SQL}) d)
+SELECT genre, count(*) AS songs, count(*) FILTER (WHERE was_played) AS played_songs,
+       count(*) FILTER (WHERE NOT was_played) AS unplayed_songs
+FROM s GROUP BY ALL
+"""
+
+HEAVY_HITTER_SONGS_EXACT_SQL = f"""
+WITH p AS (SELECT CAST(event_ts AS DATE) AS event_date, song_id, count(*) AS plays_est FROM {_PLAYS}
+           WHERE event_ts IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL)
+SELECT event_date, song_id, plays_est FROM p
+QUALIFY plays_est >= 0.01 * sum(plays_est) OVER (PARTITION BY event_date)
+"""

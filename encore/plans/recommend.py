@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_row_number, top_k
 from encore.plans import catalogue
-from encore.plans.listening import clean_listens
+from encore.plans.listening import CLEAN_LISTENS_SQL, clean_listens
 from encore.plans.session_reports import next_song_transitions
 from encore.sources.workspace import ensure_checkpoint_dir
 
@@ -183,3 +183,42 @@ def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = next_song_transitions(spark, data_dir).select(
         F.col("from_song").alias("src"), F.col("to_song").alias("dst"), F.col("transitions").cast("double").alias("w"))
     return transition_rank(edges).select(F.col("node").alias("song_id"), "score")
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+# These state the answers by brute force (all pairs, all user-song
+# candidates), which is fine for checking on small tables.
+
+_PLAYED_SETS = f"""(SELECT DISTINCT user_id, song_id FROM ({CLEAN_LISTENS_SQL})
+                    WHERE action = 'play' AND user_id IS NOT NULL AND song_id IS NOT NULL)"""
+
+CO_LISTENED_SONG_PAIRS_SQL = f"""
+WITH us AS {_PLAYED_SETS}
+SELECT a.song_id AS song_a, b.song_id AS song_b, count(*) AS common_listeners
+FROM us a JOIN us b ON a.user_id = b.user_id AND a.song_id < b.song_id
+GROUP BY ALL ORDER BY common_listeners DESC, song_a, song_b LIMIT 100
+"""
+
+SIMILAR_LISTENERS_EXACT_SQL = f"""
+WITH us AS {_PLAYED_SETS},
+n AS (SELECT user_id, count(*) AS n FROM us GROUP BY user_id HAVING count(*) >= 5),
+e AS (SELECT us.* FROM us JOIN n USING (user_id)),
+i AS (SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS inter FROM e a JOIN e b
+      ON a.song_id = b.song_id AND a.user_id < b.user_id GROUP BY ALL)
+SELECT user_a, user_b, inter / (na.n + nb.n - inter) AS jaccard
+FROM i JOIN n na ON na.user_id = user_a JOIN n nb ON nb.user_id = user_b
+WHERE inter / (na.n + nb.n - inter) >= 0.6
+"""
+
+POPULAR_UNHEARD_SONGS_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL}),
+songs AS (SELECT d.song_id, (SELECT count(*) FROM l WHERE l.action = 'play' AND l.song_id = d.song_id) AS popularity
+          FROM ({catalogue.SONG_DIM_SQL}) d),
+users AS (SELECT DISTINCT user_id FROM l WHERE user_id IS NOT NULL),
+heard AS (SELECT DISTINCT user_id, song_id FROM l WHERE user_id IS NOT NULL AND song_id IS NOT NULL),
+c AS (SELECT u.user_id, s.song_id, s.popularity FROM users u CROSS JOIN songs s
+      WHERE NOT EXISTS (SELECT 1 FROM heard h WHERE h.user_id = u.user_id AND h.song_id = s.song_id)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY popularity DESC, song_id) AS INTEGER) AS rank
+      FROM c)
+SELECT user_id, rank, song_id, popularity FROM r WHERE rank <= 10
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.timeparts import utc_date, week_start
 from encore.plans import catalogue
-from encore.plans.listening import clean_listens
+from encore.plans.listening import CLEAN_LISTENS_SQL, clean_listens
 
 
 def user_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,70 @@ def find_lapsed(listens: DataFrame, early=EARLY_WINDOW, final=FINAL_WEEK) -> Dat
 def lapsed_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners active in the first two weeks of March 2024 but not its last week."""
     return find_lapsed(clean_listens(spark, data_dir))
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+_USER_DAYS = f"""(SELECT DISTINCT user_id, CAST(event_ts AS DATE) AS event_date FROM ({CLEAN_LISTENS_SQL})
+                  WHERE user_id IS NOT NULL AND event_ts IS NOT NULL)"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH d AS {_USER_DAYS},
+run AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date
+        FROM d),
+x AS (SELECT run.event_date,
+             (SELECT count(*) FROM d WHERE d.event_date = run.event_date) AS dau,
+             (SELECT count(DISTINCT user_id) FROM d
+              WHERE d.event_date BETWEEN run.event_date - INTERVAL 6 DAY AND run.event_date) AS wau
+      FROM run)
+SELECT event_date, dau, wau, CASE WHEN wau > 0 THEN dau / wau END AS stickiness FROM x
+"""
+
+NEW_VS_RETURNING_LISTENERS_SQL = f"""
+WITH d AS {_USER_DAYS}, f AS (SELECT user_id, min(event_date) AS first_date FROM d GROUP BY user_id)
+SELECT d.event_date, count(*) AS active, count(*) FILTER (WHERE d.event_date = f.first_date) AS new_listeners,
+       count(*) FILTER (WHERE d.event_date <> f.first_date) AS returning_listeners
+FROM d JOIN f USING (user_id) GROUP BY d.event_date
+"""
+
+SIGNUP_COHORT_RETENTION_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_LISTENS_SQL}) WHERE event_ts IS NOT NULL),
+span AS (SELECT CAST(date_trunc('week', min(event_ts)) AS DATE) AS first_week,
+                CAST(date_trunc('week', max(event_ts)) AS DATE) AS last_week FROM l),
+u AS (SELECT user_id, CAST(date_trunc('week', signup_ts) AS DATE) AS cohort_week
+      FROM ({catalogue.USER_DIM_SQL})),
+cohorts AS (SELECT cohort_week, count(*) AS cohort_size FROM u GROUP BY cohort_week),
+grid AS (SELECT c.cohort_week, c.cohort_size,
+                CAST(unnest(range(0, CAST((span.last_week - c.cohort_week) / 7 AS INTEGER) + 1)) AS INTEGER)
+                  AS week_offset
+         FROM cohorts c, span WHERE c.cohort_week BETWEEN span.first_week AND span.last_week),
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_ts) AS DATE) AS week FROM l
+           WHERE user_id IS NOT NULL)
+SELECT g.cohort_week, g.week_offset, g.cohort_size,
+       (SELECT count(*) FROM u JOIN active a USING (user_id)
+        WHERE u.cohort_week = g.cohort_week AND a.week = g.cohort_week + 7 * g.week_offset) AS retained,
+       (SELECT count(*) FROM u JOIN active a USING (user_id)
+        WHERE u.cohort_week = g.cohort_week AND a.week = g.cohort_week + 7 * g.week_offset) / g.cohort_size
+          AS retention
+FROM grid g
+"""
+
+LISTENER_STREAKS_SQL = f"""
+WITH d AS {_USER_DAYS},
+i AS (SELECT user_id, event_date,
+             event_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY event_date) AS INTEGER) AS anchor
+      FROM d),
+runs AS (SELECT user_id, anchor, count(*) AS len, min(event_date) AS start FROM i GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, start) AS rn,
+             sum(len) OVER (PARTITION BY user_id) AS active_days FROM runs)
+SELECT user_id, CAST(len AS INTEGER) AS longest_streak, start AS streak_start,
+       CAST(active_days AS INTEGER) AS active_days
+FROM r WHERE rn = 1
+"""
+
+LAPSED_LISTENERS_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_LISTENS_SQL}) WHERE user_id IS NOT NULL AND event_ts IS NOT NULL)
+SELECT user_id, max(event_ts) AS last_listen_ts, count(*) AS events FROM l GROUP BY user_id
+HAVING count(*) FILTER (WHERE CAST(event_ts AS DATE) BETWEEN DATE '2024-03-04' AND DATE '2024-03-17') > 0
+   AND count(*) FILTER (WHERE CAST(event_ts AS DATE) BETWEEN DATE '2024-03-25' AND DATE '2024-03-31') = 0
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from encore.operators.sessions import label_sessions, summarize_sessions
-from encore.plans.listening import clean_listens
+from encore.plans.listening import CLEAN_LISTENS_SQL, SESSION_EVENTS_SQL, SESSIONIZE_LISTENS_SQL, clean_listens
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +99,45 @@ def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = e.select(F.lag("song_id").over(w).alias("from_song"), F.col("song_id").alias("to_song"))
     return pairs.where(F.col("from_song").isNotNull()).groupBy("from_song", "to_song").agg(
         F.count(F.lit(1)).alias("transitions"))
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+SESSION_STATS_DAILY_SQL = f"""
+WITH s AS ({SESSIONIZE_LISTENS_SQL})
+SELECT CAST(session_start AS DATE) AS session_date, count(*) AS sessions, avg(event_count) AS avg_events,
+       avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_duration_sec,
+       median((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS median_duration_sec
+FROM s GROUP BY ALL
+"""
+
+CONCURRENT_LISTENERS_PEAK_SQL = f"""
+WITH s AS ({SESSIONIZE_LISTENS_SQL}),
+hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', session_start), date_trunc('hour', session_end),
+                                                 INTERVAL 1 HOUR)) AS hour_start FROM s),
+instants AS (SELECT h.hour_start, h.hour_start AS t FROM hours h
+             UNION
+             SELECT date_trunc('hour', session_start), session_start FROM s),
+coverage AS (SELECT i.hour_start, i.t,
+                    (SELECT count(*) FROM s WHERE s.session_start <= i.t AND s.session_end >= i.t) AS n
+             FROM instants i),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, t) AS rn FROM coverage)
+SELECT hour_start, n AS peak_users, t AS peak_at FROM r WHERE rn = 1
+"""
+
+SKIP_STREAKS_SQL = f"""
+WITH e AS ({SESSION_EVENTS_SQL}),
+o AS (SELECT *, sum(CASE WHEN action = 'skip' THEN 0 ELSE 1 END)
+               OVER (PARTITION BY user_id, session_start ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS grp
+      FROM e),
+runs AS (SELECT user_id, session_start, grp, count(*) AS len FROM o WHERE action = 'skip' GROUP BY ALL)
+SELECT user_id, session_start, CAST(max(len) AS INTEGER) AS longest_skip_run FROM runs GROUP BY ALL
+HAVING max(len) >= 5
+"""
+
+NEXT_SONG_TRANSITIONS_SQL = f"""
+WITH e AS (SELECT * FROM ({SESSION_EVENTS_SQL}) WHERE action = 'play' AND song_id IS NOT NULL),
+p AS (SELECT lag(song_id) OVER (PARTITION BY user_id, session_start ORDER BY event_ts, event_id) AS from_song,
+             song_id AS to_song FROM e)
+SELECT from_song, to_song, count(*) AS transitions FROM p WHERE from_song IS NOT NULL GROUP BY ALL
+"""

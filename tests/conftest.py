@@ -63,7 +63,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -73,21 +73,33 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def sql_rows(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duck(data_dir)
     rel = con.sql(sql)
     out = rel.select(*[f'"{c}"' for c in columns]).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in out), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in out), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, data_dir: str, sql: str):
     got = rows_of(df)
     want = sql_rows(data_dir, sql, df.columns)
-    if got != want:
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         got_set, want_set = set(got), set(want)
         missing = [r for r in want if r not in got_set][:5]
         extra = [r for r in got if r not in want_set][:5]
