@@ -206,12 +206,19 @@ FROM user_profiles
 WHERE age BETWEEN 13 AND 85
 """
 
-CLEAN_ARTISTS_SQL = f"""
-WITH cleaned AS (
+def artist_rows_sql(source: str, extra: tuple = ()) -> str:
+    """Row-level artist cleaning of ``source`` (raw artist columns); the
+    ``extra`` columns pass through."""
+    passthrough = "".join(f", {c}" for c in extra)
+    return f"""
   SELECT artist_id, {_x(CLEAN_ARTIST_NAME_SQL, 'artist_name')} AS artist_name,
-         {_x(CANONICAL_COUNTRY_SQL, 'country')} AS country, updated_ts
-  FROM artist_feed
-  WHERE {_x(LENIENT_INT_SQL, 'artist_id')} > 0
+         {_x(CANONICAL_COUNTRY_SQL, 'country')} AS country, updated_ts{passthrough}
+  FROM {source}
+  WHERE {_x(LENIENT_INT_SQL, 'artist_id')} > 0"""
+
+
+CLEAN_ARTISTS_SQL = f"""
+WITH cleaned AS ({artist_rows_sql('artist_feed')}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY artist_name ASC NULLS LAST,
                                country ASC NULLS LAST, updated_ts ASC NULLS LAST) AS rn
@@ -220,21 +227,28 @@ WITH cleaned AS (
 SELECT artist_id, artist_name, country, updated_ts FROM ranked WHERE rn = 1
 """
 
+def song_rows_sql(source: str, extra: tuple = ()) -> str:
+    """Row-level song cleaning of ``source`` (raw song columns as text):
+    cast, cleaned, filtered and categorized, not deduplicated. The ``extra``
+    columns pass through."""
+    passthrough = "".join(f", {c}" for c in extra)
+    return f"""
+  SELECT * , {_x(LENGTH_CATEGORY_SQL, 'duration_sec')} AS length_category FROM (
+    SELECT {_x(LENIENT_INT_SQL, 'song_id')} AS song_id, {_x(CLEAN_SONG_TITLE_SQL, 'song_title')} AS song_title,
+           {_x(LENIENT_INT_SQL, 'artist_id')} AS artist_id, {_x(CLEAN_GENRE_SQL, 'genre')} AS genre,
+           {_x(LENIENT_INT_SQL, 'duration_sec')} AS duration_sec, updated_ts{passthrough}
+    FROM {source})
+  WHERE duration_sec > 60 AND length(song_title) > 1 AND artist_id > 0"""
+
+
 CLEAN_SONGS_SQL = f"""
-WITH cast_rows AS (
-  SELECT {_x(LENIENT_INT_SQL, 'song_id')} AS song_id, {_x(CLEAN_SONG_TITLE_SQL, 'song_title')} AS song_title,
-         {_x(LENIENT_INT_SQL, 'artist_id')} AS artist_id, {_x(CLEAN_GENRE_SQL, 'genre')} AS genre,
-         {_x(LENIENT_INT_SQL, 'duration_sec')} AS duration_sec, updated_ts
-  FROM song_feed
-), kept AS (
-  SELECT * FROM cast_rows WHERE duration_sec > 60 AND length(song_title) > 1 AND artist_id > 0
+WITH kept AS ({song_rows_sql('song_feed')}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY song_title ASC NULLS LAST, artist_id ASC NULLS LAST,
                                genre ASC NULLS LAST, duration_sec ASC NULLS LAST, updated_ts ASC NULLS LAST) AS rn
   FROM kept
 )
-SELECT song_id, song_title, artist_id, genre, duration_sec, updated_ts,
-       {_x(LENGTH_CATEGORY_SQL, 'duration_sec')} AS length_category
+SELECT song_id, song_title, artist_id, genre, duration_sec, updated_ts, length_category
 FROM ranked WHERE rn = 1
 """
 
@@ -317,3 +331,54 @@ FROM names WHERE name IS NOT NULL GROUP BY artist_id HAVING count(*) >= 2
 INGEST_USERS_SQL = CLEAN_USERS_SQL
 INGEST_ARTISTS_SQL = CLEAN_ARTISTS_SQL
 INGEST_SONGS_SQL = CLEAN_SONGS_SQL
+
+
+def _profile_sql(dataset_label: str, label_col: str, source: str, columns: list, missing: dict,
+                 missing_name: str, extras: bool) -> str:
+    parts = []
+    for c in columns:
+        cond = missing.get(c, f'"{c}" IS NULL')
+        select = (f"SELECT '{dataset_label}' AS {label_col}, '{c}' AS column_name, "
+                  f"(SELECT count(*) FROM src WHERE {cond}) AS {missing_name}")
+        parts.append(select)
+    body = " UNION ALL ".join(parts)
+    tail = ", (SELECT count(*) = 0 FROM src) AS is_empty" if extras else ""
+    return (f"(WITH src AS ({source}), per_column AS ({body}) "
+            f"SELECT per_column.*, (SELECT count(*) FROM src) AS row_count, "
+            f"(SELECT count(*) FROM src) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src)) AS duplicate_rows"
+            f"{tail} FROM per_column)")
+
+
+_NAN_TEXT = "regexp_full_match({c}, '(?i)\\s*nan\\s*')"
+
+USER_OUTPUT_COLUMNS = ["user_id", "name", "age", "country", "subscription", "signup_ts", "updated_ts",
+                       "first_name", "last_name", "user_segment"]
+ARTIST_OUTPUT_COLUMNS = ["artist_id", "artist_name", "country", "updated_ts"]
+SONG_OUTPUT_COLUMNS = ["song_id", "song_title", "artist_id", "genre", "duration_sec", "updated_ts", "length_category"]
+_TEXT_COLUMNS = {"name", "country", "subscription", "first_name", "last_name", "user_segment", "artist_id",
+                 "artist_name", "song_title", "genre", "length_category"}
+
+
+def _text_nan(columns: list, text: set) -> dict:
+    return {c: f'"{c}" IS NULL OR ' + _NAN_TEXT.replace("{c}", f'"{c}"') for c in columns if c in text}
+
+
+QUALITY_REPORT_SQL = " UNION ALL ".join([
+    _profile_sql("users", "dataset", CLEAN_USERS_SQL, USER_OUTPUT_COLUMNS, {}, "missing", True),
+    _profile_sql("artists", "dataset", CLEAN_ARTISTS_SQL, ARTIST_OUTPUT_COLUMNS,
+                 _text_nan(ARTIST_OUTPUT_COLUMNS, _TEXT_COLUMNS), "missing", True),
+    _profile_sql("songs", "dataset", CLEAN_SONGS_SQL, SONG_OUTPUT_COLUMNS,
+                 _text_nan(SONG_OUTPUT_COLUMNS, _TEXT_COLUMNS - {"artist_id"}), "missing", True),
+])
+
+RAW_TABLE_COLUMNS = {
+    "user_profiles": ["user_id", "name", "age", "country", "subscription", "signup_ts", "updated_ts"],
+    "artist_feed": ["artist_id", "artist_name", "country", "updated_ts"],
+    "song_feed": ["song_id", "song_title", "artist_id", "genre", "duration_sec", "updated_ts"],
+    "listen_events": ["event_id", "event_ts", "user_id", "song_id", "action", "device", "ms_played", "received_ts"],
+    "activity_log": ["topic", "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payload"],
+}
+
+RAW_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(t, "table_name", f"SELECT * FROM {t}", cols, {}, "nulls", False)
+    for t, cols in RAW_TABLE_COLUMNS.items())

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning
+from encore.plans.catalogue import CLEAN_ARTISTS_SQL, CLEAN_SONGS_SQL, artist_rows_sql, song_rows_sql
 from encore.operators.dedup import keep_first
 from encore.sources import broker, tables
 from encore.sources.workspace import job_dir
+from encore.streaming.ingest import _json_int
 from encore.streaming.sources import log_stream, run_to_end
 
 
@@ -46,13 +48,14 @@ ARTISTS = CatalogueSpec(
     updates=broker.artist_updates,
 )
 
-NEWEST_FIRST = [-F.col("version"), -F.unix_micros("updated_ts"), -F.col("kafka_partition"), -F.col("kafka_offset")]
+def newest_first() -> list:
+    return [-F.col("version"), -F.unix_micros("updated_ts"), -F.col("kafka_partition"), -F.col("kafka_offset")]
 
 
 def newest(candidates: DataFrame, spec: CatalogueSpec) -> DataFrame:
     """One candidate per key, newest first (NULL broker positions, the feed
     rows, sort last among equals)."""
-    return keep_first(candidates, [spec.key], order_by=NEWEST_FIRST)
+    return keep_first(candidates, [spec.key], order_by=newest_first())
 
 
 def base_candidates(feed_clean: DataFrame, spec: CatalogueSpec) -> DataFrame:
@@ -141,3 +144,55 @@ def stream_artist_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFr
     feed = cleaning.clean_artists(tables.load(spark, data_dir, tables.ARTIST_FEED))
     return run_upsert(spark, feed, tables.table_path(data_dir, tables.ACTIVITY_LOG),
                       job_dir(spark, "stream_artist_catalogue_upsert", data_dir), ARTISTS)
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+def _updates_sql(topic: str, fields: tuple) -> str:
+    cols = ", ".join(f"doc ->> '$.{f}' AS {f}" for f in fields)
+    docs = (f"(SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS doc FROM "
+            f"(SELECT *, CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS valid_json "
+            f"FROM activity_log WHERE topic = '{topic}'))")
+    return (f"(SELECT {cols}, broker_ts AS updated_ts, {_json_int('version')} AS version, kafka_partition, "
+            f"kafka_offset FROM {docs} WHERE doc IS NOT NULL)")
+
+
+_SONG_UPDATES = _updates_sql("song_metadata", broker.SONG_FIELDS)
+_ARTIST_UPDATES = _updates_sql("artist_metadata", broker.ARTIST_FIELDS)
+
+_NEWEST = ("ORDER BY version DESC, updated_ts DESC, kafka_partition DESC NULLS LAST, "
+           "kafka_offset DESC NULLS LAST")
+
+_UPDATE_COLUMNS = ("version", "kafka_partition", "kafka_offset")
+
+STREAM_SONG_CATALOGUE_UPSERT_SQL = f"""
+WITH u AS (SELECT * FROM {_SONG_UPDATES} WHERE version IS NOT NULL),
+candidates AS (
+  SELECT song_id, song_title, artist_id, genre, duration_sec, length_category, CAST(1 AS BIGINT) AS version,
+         updated_ts, CAST(NULL AS INTEGER) AS kafka_partition, CAST(NULL AS BIGINT) AS kafka_offset
+  FROM ({CLEAN_SONGS_SQL})
+  UNION ALL
+  SELECT song_id, song_title, artist_id, genre, duration_sec, length_category, version, updated_ts,
+         kafka_partition, kafka_offset
+  FROM ({song_rows_sql('u', _UPDATE_COLUMNS)})
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY song_id {_NEWEST}) AS rn FROM candidates)
+SELECT song_id, song_title, artist_id, genre, duration_sec, length_category, version,
+       timezone('UTC', updated_ts) AS updated_ts
+FROM r WHERE rn = 1
+"""
+
+STREAM_ARTIST_CATALOGUE_UPSERT_SQL = f"""
+WITH u AS (SELECT * FROM {_ARTIST_UPDATES} WHERE version IS NOT NULL),
+candidates AS (
+  SELECT artist_id, artist_name, country, CAST(1 AS BIGINT) AS version, updated_ts,
+         CAST(NULL AS INTEGER) AS kafka_partition, CAST(NULL AS BIGINT) AS kafka_offset
+  FROM ({CLEAN_ARTISTS_SQL})
+  UNION ALL
+  SELECT artist_id, artist_name, country, version, updated_ts, kafka_partition, kafka_offset
+  FROM ({artist_rows_sql('u', _UPDATE_COLUMNS)})
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist_id {_NEWEST}) AS rn FROM candidates)
+SELECT artist_id, artist_name, country, version, timezone('UTC', updated_ts) AS updated_ts
+FROM r WHERE rn = 1
+"""

@@ -108,3 +108,55 @@ def stream_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """user_activity records that failed validation, with the reason."""
     return run_activity_ingest(spark, data_dir).rejects
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+
+def _json_int(field: str, doc: str = "doc") -> str:
+    return (f"(CASE WHEN json_type({doc}, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST({doc} ->> '$.{field}' AS BIGINT) "
+            f"WHEN json_type({doc}, '$.{field}') = 'VARCHAR' AND regexp_full_match({doc} ->> '$.{field}', '[0-9]+') "
+            f"THEN TRY_CAST({doc} ->> '$.{field}' AS BIGINT) END)")
+
+
+_ISO_WITH_ZONE = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)"
+
+_EVENT_TS = (f"(CASE WHEN json_type(doc, '$.event_ts') IN ('BIGINT', 'UBIGINT') "
+             f"THEN make_timestamp(TRY_CAST(doc ->> '$.event_ts' AS BIGINT) * 1000) "
+             f"WHEN json_type(doc, '$.event_ts') = 'VARCHAR' "
+             f"AND regexp_full_match(doc ->> '$.event_ts', '{_ISO_WITH_ZONE}') "
+             f"THEN timezone('UTC', TRY_CAST(doc ->> '$.event_ts' AS TIMESTAMPTZ)) END)")
+
+_MISSING = " OR ".join(
+    f"coalesce(json_type(doc, '$.{f}'), 'NULL') = 'NULL'"
+    for f in ("event_id", "user_id", "song_id", "event_ts", "action"))
+
+# ``doc`` is the payload when it is a JSON object, else NULL.
+CHECKED_ACTIVITY_SQL = f"""
+WITH r AS (SELECT kafka_partition, kafka_offset, payload,
+                  CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS valid_json
+           FROM activity_log WHERE topic = 'user_activity'),
+d AS (SELECT *, CASE WHEN json_type(valid_json) = 'OBJECT' THEN valid_json END AS doc FROM r),
+t AS (SELECT *,
+             {_json_int('event_id')} AS event_id, {_json_int('user_id')} AS user_id,
+             {_json_int('song_id')} AS song_id, {_EVENT_TS} AS event_ts,
+             lower(trim(doc ->> '$.action', ' ')) AS action, doc ->> '$.device' AS device,
+             {_json_int('ms_played')} AS ms_played
+      FROM d)
+SELECT *, CASE WHEN doc IS NULL THEN 'malformed'
+               WHEN {_MISSING} THEN 'missing_field'
+               WHEN event_id IS NULL OR user_id IS NULL OR song_id IS NULL OR event_ts IS NULL
+                    OR action NOT IN ('play', 'pause', 'skip', 'like') THEN 'bad_value' END AS reason
+FROM t
+"""
+
+STREAM_ACTIVITY_INGEST_SQL = f"""
+WITH c AS ({CHECKED_ACTIVITY_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_partition, kafka_offset) AS rn
+      FROM c WHERE reason IS NULL)
+SELECT event_id, event_ts, user_id, song_id, action, device, ms_played FROM r WHERE rn = 1
+"""
+
+ACTIVITY_REJECTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, payload, reason FROM ({CHECKED_ACTIVITY_SQL}) WHERE reason IS NOT NULL
+"""

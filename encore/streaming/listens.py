@@ -17,6 +17,7 @@ from encore.functions.text import ACTIONS, normalized_action
 from encore.functions.timeparts import hour_start
 from encore.operators.ranking import top_k
 from encore.plans import catalogue
+from encore.plans.listening import CLEAN_LISTENS_SQL
 from encore.sources import tables
 from encore.sources.workspace import job_dir
 from encore.streaming.sources import StreamPaths, listen_stream, run_to_end
@@ -58,9 +59,9 @@ def _run_append(df: DataFrame, paths: StreamPaths, partition_by: list[str] | Non
 def windowed_action_counts(listens: DataFrame, size: str = "1 day", delay: str = WATERMARK) -> DataFrame:
     """Events per event-time window and action, emitted once the watermark
     closes the window. Each event id counts once."""
-    clean = listens.withColumn("action", normalized_action("action")).where(
-        F.col("action").isin(*ACTIONS) & F.col("event_ts").isNotNull())
-    once = clean.withWatermark("event_ts", delay).dropDuplicates(["event_id", "event_ts"])
+    timed = listens.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
+    clean = timed.withColumn("action", normalized_action("action")).where(F.col("action").isin(*ACTIONS))
+    once = clean.dropDuplicates(["event_id", "event_ts"])
     counts = once.groupBy(F.window("event_ts", size), "action").agg(F.count(F.lit(1)).alias("events"))
     return counts.select(F.col("window.start").alias("window_start"), "action", "events")
 
@@ -203,3 +204,51 @@ def stream_enrich_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = StreamPaths.under(job_dir(spark, "stream_enrich_listens", data_dir))
     _run_append(enrich_stream(_source(spark, data_dir), catalogue.song_dim(spark, data_dir)), paths)
     return spark.read.parquet(paths.sink)
+
+
+# ---- SQL statements of the results above (DuckDB, over the landed tables) ----
+# The streamed jobs read the whole table in one micro-batch here, so their
+# final output equals these batch statements.
+
+STREAM_WINDOWED_ACTION_COUNTS_SQL = f"""
+WITH l AS ({CLEAN_LISTENS_SQL}),
+top AS (SELECT max(timezone('UTC', event_ts)) AS max_ts FROM listen_events)
+SELECT CAST(date_trunc('day', event_ts) AS TIMESTAMP) AS window_start, action, count(*) AS events
+FROM l, top
+WHERE event_ts IS NOT NULL AND date_trunc('day', event_ts) + INTERVAL 1 DAY <= top.max_ts - INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
+STREAM_PLAY_REACTION_JOIN_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_LISTENS_SQL}) WHERE user_id IS NOT NULL AND event_ts IS NOT NULL)
+SELECT p.user_id, p.event_id AS play_event_id, r.event_id AS reaction_event_id, r.action AS reaction,
+       p.event_ts AS play_ts, r.event_ts AS reaction_ts, p.song_id AS play_song_id, r.song_id AS reaction_song_id
+FROM l p JOIN l r ON r.user_id = p.user_id AND r.event_ts > p.event_ts
+                 AND r.event_ts <= p.event_ts + INTERVAL 30 MINUTE
+WHERE p.action = 'play' AND r.action IN ('like', 'skip')
+"""
+
+STREAM_LISTEN_SINK_RESTART_SQL = """
+SELECT event_id, timezone('UTC', event_ts) AS event_ts, user_id, song_id, action, device, ms_played,
+       timezone('UTC', received_ts) AS received_ts
+FROM listen_events
+"""
+
+STREAM_DEDUP_LISTENS_SQL = """
+SELECT DISTINCT ON (event_id) event_id, timezone('UTC', event_ts) AS event_ts, user_id, song_id, action, device,
+       ms_played, timezone('UTC', received_ts) AS received_ts
+FROM listen_events
+"""
+
+STREAM_TOP_SONGS_HOURLY_SQL = f"""
+WITH p AS (SELECT date_trunc('hour', event_ts) AS hour_start, song_id, count(*) AS plays FROM ({CLEAN_LISTENS_SQL})
+           WHERE action = 'play' AND event_ts IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY plays DESC, song_id) AS INTEGER) AS rank
+      FROM p)
+SELECT hour_start, rank, song_id, plays FROM r WHERE rank <= 10
+"""
+
+STREAM_ENRICH_LISTENS_SQL = f"""
+SELECT l.event_id, l.event_ts, l.user_id, l.song_id, l.action, s.song_title, s.genre, s.artist_name
+FROM ({CLEAN_LISTENS_SQL}) l LEFT JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = l.song_id
+"""
