@@ -2,8 +2,9 @@
 
 ``standardize_events`` produces the clean listens every report starts from:
 the action trimmed and lower-cased, unknown actions dropped, one row per
-event id. Redelivered copies are identical, so the deduplication is a hash
-aggregate that keeps any copy and combines map-side.
+event id. Rows sharing an event id are identical redelivered copies, so
+one row per event id is one row per distinct whole row: a hash aggregate on
+the row itself, combined map-side, with no per-column buffers or sorts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ LISTEN_COLUMNS = ("event_id", "event_ts", "user_id", "song_id", "action", "devic
 def standardize_events(events: DataFrame) -> DataFrame:
     """Normalize ``action``, keep play/pause/skip/like, one row per event_id."""
     out = events.withColumn("action", normalized_action("action")).where(F.col("action").isin(*ACTIONS))
-    return out.dropDuplicates(["event_id"])
+    return out.distinct()
 
 
 def played_ms(col: str = "ms_played") -> Column:
