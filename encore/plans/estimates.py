@@ -15,8 +15,10 @@ from encore.functions.timeparts import seconds_between, utc_date, week_start
 from encore.operators.dedup import distinct_by
 from encore.plans.listening import clean_listens, raw_listens
 
-# Relative standard deviation of the per-song distinct-listener estimate.
-LISTENER_RSD = 0.02
+# log2 of the HyperLogLog register count for per-song sketches (about 1.6%
+# error). Small counts are kept exactly as coupon lists, so songs with few
+# listeners cost little and are counted exactly.
+SONG_SKETCH_LG_K = 12
 # log2 of the HyperLogLog register count for daily sketches (about 0.8% error).
 DAILY_SKETCH_LG_K = 14
 # Rank accuracy of approximate quantiles: error at most 1/accuracy of n.
@@ -26,8 +28,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listeners per song."""
     listens = clean_listens(spark, data_dir).where(F.col("song_id").isNotNull())
-    return listens.groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", LISTENER_RSD).cast("double").alias("listeners_est"))
+    sketches = listens.groupBy("song_id").agg(F.hll_sketch_agg("user_id", SONG_SKETCH_LG_K).alias("sketch"))
+    return sketches.select("song_id", F.hll_sketch_estimate("sketch").cast("double").alias("listeners_est"))
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
