@@ -33,10 +33,29 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], col: str = "row
     })
     # monotonically_increasing_id puts the partition id in the upper bits
     # and the row's position within the partition in the lower 33 bits.
-    with_pos = with_pos.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33))
+    with_pos = with_pos.withColumn("__in_part", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33))
     counts = with_pos.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",
         F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     numbered = with_pos.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
-    return numbered.withColumn(col, F.col("__offset") + F.col("__pos") + 1).drop("__pid", "__mid", "__pos", "__offset")
+    return numbered.withColumn(col, F.col("__offset") + F.col("__in_part") + 1).drop(
+        "__pid", "__mid", "__in_part", "__offset")
+
+
+def exact_median(df: DataFrame, group_col: str, value_col: str, out: str = "median") -> DataFrame:
+    """The exact median of ``value_col`` per group (the mean of the two
+    middle values for an even count), without holding a group in one task.
+
+    Values are numbered globally in (group, value) order; subtracting the
+    count of rows in earlier groups gives each value's rank in its group,
+    and only the one or two middle ranks are kept."""
+    numbered = global_row_number(df.select(group_col, value_col), [F.asc(group_col), F.asc(value_col)], "__pos")
+    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group: small enough to order in a single task.
+    sizes = sizes.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    ranked = numbered.join(F.broadcast(sizes), group_col).withColumn("__rank", F.col("__pos") - F.col("__before"))
+    middle = ranked.where(
+        (F.col("__rank") == F.floor((F.col("__n") + 1) / 2)) | (F.col("__rank") == F.ceil((F.col("__n") + 1) / 2)))
+    return middle.groupBy(group_col).agg(F.avg(value_col).alias(out))

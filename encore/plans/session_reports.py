@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
+from encore.operators.ranking import exact_median
+from encore.operators.sequences import next_in_sequence, number_events
 from encore.operators.sessions import label_sessions, summarize_sessions
+from encore.sources.workspace import ensure_checkpoint_dir
 from encore.plans.listening import CLEAN_LISTENS_SQL, SESSION_EVENTS_SQL, SESSIONIZE_LISTENS_SQL, clean_listens
 
 
@@ -16,13 +19,16 @@ def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per day with mean events, mean and median duration."""
-    s = sessions(spark, data_dir).withColumn(
-        "duration", (F.unix_micros("session_end") - F.unix_micros("session_start")) / MICROS_PER_SECOND)
-    return s.groupBy(utc_date("session_start").alias("session_date")).agg(
+    ensure_checkpoint_dir(spark)
+    s = sessions(spark, data_dir).select(
+        utc_date("session_start").alias("session_date"), "event_count",
+        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / MICROS_PER_SECOND).alias("duration"))
+    stats = s.groupBy("session_date").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("event_count").alias("avg_events"),
-        F.avg("duration").alias("avg_duration_sec"),
-        F.median("duration").cast("double").alias("median_duration_sec"))
+        F.avg("duration").alias("avg_duration_sec"))
+    medians = exact_median(s, "session_date", "duration", "median_duration_sec")
+    return stats.join(medians, "session_date")
 
 
 def peak_concurrency(intervals: DataFrame, start_col: str = "session_start", end_col: str = "session_end") -> DataFrame:
@@ -78,26 +84,36 @@ def _session_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_sessions(clean_listens(spark, data_dir))
 
 
+def longest_skip_runs(labelled: DataFrame) -> DataFrame:
+    """Longest run of consecutive skips per session. A run is a group of
+    skips with a constant (position among all of the user's events minus
+    position among the user's skips); grouping by session as well splits a
+    run at a session boundary."""
+    numbered = number_events(labelled, out="pos")
+    skips = number_events(numbered.where(F.col("action") == "skip"), out="skip_pos")
+    runs = skips.groupBy("user_id", "session_start", (F.col("pos") - F.col("skip_pos")).alias("run")).agg(
+        F.count(F.lit(1)).alias("run_length"))
+    return runs.groupBy("user_id", "session_start").agg(F.max("run_length").cast("int").alias("longest_skip_run"))
+
+
 def skip_streaks(spark: SparkSession, data_dir: str, min_run: int = 5) -> DataFrame:
     """Sessions in which a listener skipped ``min_run`` or more songs in a row."""
-    e = _session_ordered(spark, data_dir)
-    w = Window.partitionBy("user_id", "session_start").orderBy("event_ts", "event_id")
-    # Within a run of skips, position minus the count of non-skips before it
-    # is constant; it identifies the run.
-    e = e.withColumn("__non_skips", F.sum(F.when(F.col("action") == "skip", 0).otherwise(1)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = e.where(F.col("action") == "skip").groupBy("user_id", "session_start", "__non_skips").agg(
-        F.count(F.lit(1)).alias("__len"))
-    best = runs.groupBy("user_id", "session_start").agg(F.max("__len").cast("int").alias("longest_skip_run"))
-    return best.where(F.col("longest_skip_run") >= min_run)
+    return longest_skip_runs(_session_ordered(spark, data_dir)).where(F.col("longest_skip_run") >= min_run)
+
+
+def play_transitions(labelled: DataFrame) -> DataFrame:
+    """Consecutive plays (other actions between them ignored) of the same
+    session, as (from_song, to_song) rows."""
+    plays = labelled.where((F.col("action") == "play") & F.col("song_id").isNotNull()).select(
+        "user_id", "session_start", "event_ts", "event_id", "song_id")
+    pairs = next_in_sequence(number_events(plays))
+    return pairs.where(F.col("session_start") == F.col("prev_session_start")).select(
+        F.col("prev_song_id").alias("from_song"), F.col("song_id").alias("to_song"))
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive play pairs within sessions."""
-    e = _session_ordered(spark, data_dir).where((F.col("action") == "play") & F.col("song_id").isNotNull())
-    w = Window.partitionBy("user_id", "session_start").orderBy("event_ts", "event_id")
-    pairs = e.select(F.lag("song_id").over(w).alias("from_song"), F.col("song_id").alias("to_song"))
-    return pairs.where(F.col("from_song").isNotNull()).groupBy("from_song", "to_song").agg(
+    return play_transitions(_session_ordered(spark, data_dir)).groupBy("from_song", "to_song").agg(
         F.count(F.lit(1)).alias("transitions"))
 
 

@@ -166,7 +166,9 @@ def hourly_song_counts(listens: DataFrame) -> DataFrame:
     stays open."""
     clean = listens.withColumn("action", normalized_action("action")).where(
         (F.col("action") == "play") & F.col("event_ts").isNotNull() & F.col("song_id").isNotNull())
-    once = clean.dropDuplicates(["event_id"])
+    # Copies are exact (same receive time), so deduplication state can
+    # expire with the receive-time watermark while event time stays unbounded.
+    once = dedup_stream(clean)
     return once.groupBy(hour_start("event_ts").alias("hour_start"), "song_id").agg(
         F.count(F.lit(1)).alias("plays"))
 

@@ -38,3 +38,16 @@ def test_transition_rank_matches_power_iteration(spark):
     for node, i in index.items():
         assert abs(got[node] - score[i]) <= 1e-4 * score[i]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_exact_median_matches_numpy(spark):
+    from encore.operators.ranking import exact_median
+
+    rng = np.random.default_rng(11)
+    rows = [("hot", float(v)) for v in rng.normal(size=999)]  # one dominant group
+    rows += [("even", float(v)) for v in (4.0, 1.0, 3.0, 2.0)]
+    rows += [("one", 7.5), ("ties", 1.0), ("ties", 1.0), ("ties", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    for g in ("hot", "even", "one", "ties"):
+        assert abs(got[g] - float(np.median([v for k, v in rows if k == g]))) < 1e-12

@@ -86,3 +86,33 @@ def test_null_user_or_time_dropped(spark):
     df = spark.createDataFrame([(1, None, BASE, "play", 1), (2, 5, None, "play", 1), (3, 5, BASE, "play", 1)],
                                "event_id bigint, user_id bigint, event_ts timestamp, action string, song_id bigint")
     assert _sessions(df) == [(5, BASE, BASE, 1)]
+
+
+def _actions(spark, rows):
+    return spark.createDataFrame(
+        [(i, u, BASE + timedelta(seconds=s), a, song) for i, (u, s, a, song) in enumerate(rows)],
+        "event_id bigint, user_id bigint, event_ts timestamp, action string, song_id bigint")
+
+
+def test_skip_runs_cross_buckets_and_split_at_sessions(spark):
+    from encore.operators.sessions import label_sessions
+    from encore.plans.session_reports import longest_skip_runs
+
+    rows = [(1, 3300 + 120 * k, "skip", k) for k in range(6)]          # six skips over an hour boundary
+    rows += [(1, 4200, "play", 9)]                                      # breaks the run
+    rows += [(1, 4260 + 60 * k, "skip", k) for k in range(3)]           # three more skips
+    rows += [(1, 4260 + 60 * 2 + 3600 + 60 * k, "skip", k) for k in range(4)]  # a new session: four skips
+    rows += [(2, 0, "skip", 1), (2, 0, "skip", 2), (2, 10, "like", 3)]
+    out = longest_skip_runs(label_sessions(_actions(spark, rows)))
+    got = sorted((r["user_id"], r["longest_skip_run"]) for r in out.collect())
+    assert got == [(1, 4), (1, 6), (2, 2)]
+
+
+def test_transitions_ignore_other_actions_and_sessions(spark):
+    from encore.operators.sessions import label_sessions
+    from encore.plans.session_reports import play_transitions
+
+    rows = [(1, 3500, "play", 1), (1, 3550, "skip", 7), (1, 3650, "play", 2), (1, 3700, "play", 2),
+            (1, 3700 + 4000, "play", 3), (2, 10, "play", 5), (2, 20, "play", None), (2, 30, "play", 6)]
+    out = play_transitions(label_sessions(_actions(spark, rows)))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2), (2, 2), (5, 6)]
