@@ -42,6 +42,16 @@ def split_name(df: DataFrame, name_col: str = "name") -> DataFrame:
     })
 
 
+def default_last_name(df: DataFrame, col: str = "last_name") -> DataFrame:
+    """A missing last name becomes ""."""
+    return fill_nulls(df, {col: ""})
+
+
+def title_case(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Title-case columns the way ``initcap`` does."""
+    return df.withColumns({c: text.title_case(c) for c in cols})
+
+
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL by a per-column default."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
@@ -99,17 +109,27 @@ def filter_above(df: DataFrame, col: str, above: int) -> DataFrame:
     return df.where(F.col(col) > above)
 
 
-def filter_min_length(df: DataFrame, col: str, above: int = 1) -> DataFrame:
+def filter_min_duration(df: DataFrame, col: str = "duration_sec", above: int = 60) -> DataFrame:
+    """Songs strictly longer than ``above`` seconds (after the cast)."""
+    return filter_above(df, col, above)
+
+
+def filter_title_length(df: DataFrame, col: str = "song_title", above: int = 1) -> DataFrame:
+    """Songs whose cleaned title is longer than ``above`` characters."""
     return df.where(F.length(col) > above)
 
 
+def filter_artist_ref(df: DataFrame, col: str = "artist_id") -> DataFrame:
+    """Songs with a positive artist id; the artist is not looked up."""
+    return filter_above(df, col, 0)
+
+
 # ---- pipelines -----------------------------------------------------------
 
 def clean_users(df: DataFrame) -> DataFrame:
     """Users: names split and title-cased, country normalized, ages 13-85,
     an age segment added. Users are not deduplicated."""
-    out = split_name(df)
-    out = out.withColumn("last_name", F.coalesce(F.col("last_name"), F.lit("")))
+    out = default_last_name(split_name(df))
     out = normalize_user_country(out)
     out = filter_age_range(out)
     return segment_age(out)
@@ -146,11 +166,7 @@ def clean_song_rows(df: DataFrame) -> DataFrame:
     out = clean_song_titles(df)
     out = clean_genres(out)
     out = cast_ints(out, SONG_INT_COLUMNS)
-    out = out.where(
-        (F.col("duration_sec") > 60)
-        & (F.length("song_title") > 1)
-        & (F.col("artist_id") > 0)
-    )
+    out = filter_artist_ref(filter_title_length(filter_min_duration(out)))
     return categorize_length(out)
 
 

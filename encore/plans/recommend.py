@@ -142,40 +142,42 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 DAMPING = 0.85
 
 
-def transition_rank(edges: DataFrame, tolerance: float = 1e-6, max_iter: int = 200,
+def transition_rank(edges: DataFrame, tolerance: float = 1e-5, max_iter: int = 200,
                     checkpoint_every: int = 5) -> DataFrame:
     """PageRank over weighted edges (src, dst, w) with dangling nodes'
-    score spread evenly. Iterates until the largest relative change is below
-    ``tolerance``; lineage is cut with ``checkpoint`` as it grows."""
+    score spread evenly.
+
+    Iterates until the largest relative change of one step is below
+    ``tolerance``; the remaining error is then at most about
+    damping / (1 - damping) times that change. Each step is one join of the
+    edges with the current scores; lineage is cut with ``checkpoint``."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint()
-    n = nodes.count()
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_weight"))
     norm = (edges.join(out_w.withColumnRenamed("node", "src"), "src")
             .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))).checkpoint()
-    dangling_flag = nodes.join(out_w, "node", "left").select(
+    base = nodes.join(out_w, "node", "left").select(
         "node", F.col("out_weight").isNull().alias("dangling")).checkpoint()
+    n = base.count()
 
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score")).cache()
+    scores = base.withColumn("score", F.lit(1.0 / n)).cache()
     for i in range(max_iter):
-        dangling_mass = scores.join(dangling_flag, "node").agg(
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("d"))
-        contrib = (norm.join(scores.withColumnRenamed("node", "src"), "src")
+        dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
+        contrib = (norm.join(scores.select(F.col("node").alias("src"), "score"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("score")).alias("c")))
-        new = (nodes.join(contrib, "node", "left").crossJoin(F.broadcast(dangling_mass))
-               .select("node", ((1 - DAMPING) / n + DAMPING * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n))
-                       .alias("score")))
+        new = (base.join(contrib, "node", "left").crossJoin(F.broadcast(dangling_mass))
+               .select("node", "dangling",
+                       ((1 - DAMPING) / n + DAMPING * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n)).alias("score")))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        change = (new.join(scores.withColumnRenamed("score", "old"), "node")
+        change = (new.join(scores.select("node", F.col("score").alias("old")), "node")
                   .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("m")).first()["m"])
         scores.unpersist()
         scores = new
         log.info("transition rank iteration %d: max relative change %.3g", i + 1, change or 0.0)
         if change is not None and change < tolerance:
             break
-    return scores
+    return scores.select("node", "score")
 
 
 def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,13 @@ def test_report_counts(spark):
 def test_report_on_empty_input(spark):
     rows = quality.quality_report(_quality_df(spark).limit(0), "t").collect()
     assert {(r["missing"], r["row_count"], r["duplicate_rows"], r["is_empty"]) for r in rows} == {(0, 0, 0, True)}
+
+
+def test_named_quality_checks(spark):
+    df = _quality_df(spark)
+    assert quality.row_count(df).first()["row_count"] == 6
+    assert quality.distinct_rows(df).count() == 4
+    assert quality.duplicate_row_count(df).first()["duplicate_rows"] == 2
+    assert quality.null_profile_coerced(df).first()["label"] == 3
+    assert quality.empty_check(df).first()["passed"] is True
+    assert quality.empty_check(df.limit(0)).first()["passed"] is False
