@@ -41,11 +41,7 @@ def sessionize_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_sessions(listens: DataFrame) -> DataFrame:
     """All listens with ``session_start``; NULL where user or time is NULL."""
-    has_both = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()
-    labelled = label_sessions(listens)
-    rest = listens.where(~has_both | has_both.isNull()).withColumn(
-        "session_start", F.lit(None).cast("timestamp"))
-    return labelled.unionByName(rest)
+    return label_sessions(listens, keep_unlabelled=True)
 
 
 def attach_songs(listens: DataFrame, song_dim: DataFrame) -> DataFrame:
