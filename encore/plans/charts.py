@@ -209,6 +209,21 @@ def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.where(F.col("plays_est") >= 0.01 * F.col("__total")).select("event_date", "song_id", "plays_est")
 
 
+def artist_weekly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week plays and listeners per catalogue artist, to spot
+    rising artists: this week's figures beside the week before's (NULL when
+    the artist had no listens that week) and the change in plays."""
+    j = _songs_in_dim(clean_listens(spark, data_dir).where(F.col("event_ts").isNotNull()), spark, data_dir)
+    weekly = j.groupBy(week_start(utc_date("event_ts")).alias("week_start"), "artist_id").agg(
+        F.count_if(F.col("action") == "play").cast("bigint").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"))
+    prev = weekly.select(F.date_add("week_start", 7).alias("__week"), F.col("artist_id").alias("__aid"),
+                         F.col("plays").alias("prev_plays"), F.col("listeners").alias("prev_listeners"))
+    out = weekly.join(prev, (weekly["week_start"] == prev["__week"]) & (weekly["artist_id"] == prev["__aid"]), "left")
+    return out.select("week_start", "artist_id", "plays", "listeners", "prev_plays", "prev_listeners",
+                      (F.col("plays") - F.col("prev_plays")).alias("play_change"))
+
+
 # ---- SQL statements of the results above (DuckDB, over the landed tables) ----
 
 
@@ -347,3 +362,14 @@ WITH p AS (SELECT CAST(event_ts AS DATE) AS event_date, song_id, count(*) AS pla
 SELECT event_date, song_id, plays_est FROM p
 QUALIFY plays_est >= 0.01 * sum(plays_est) OVER (PARTITION BY event_date)
 """
+
+ARTIST_WEEKLY_MOMENTUM_SQL = f"""
+WITH j AS (SELECT l.*, s.artist_id FROM ({CLEAN_LISTENS_SQL}) l JOIN ({catalogue.SONG_DIM_SQL}) s
+           ON s.song_id = l.song_id WHERE l.event_ts IS NOT NULL),
+w AS (SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, artist_id,
+             count(*) FILTER (WHERE action = 'play') AS plays, count(DISTINCT user_id) AS listeners
+      FROM j GROUP BY ALL)
+SELECT w.week_start, w.artist_id, w.plays, w.listeners, p.plays AS prev_plays, p.listeners AS prev_listeners,
+       w.plays - p.plays AS play_change
+FROM w LEFT JOIN w AS p ON p.artist_id = w.artist_id AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

@@ -117,6 +117,28 @@ def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"))
 
 
+# Session length bands by event count: (upper bound inclusive, label).
+SESSION_LENGTH_BANDS = ((1, "1"), (5, "2-5"), (20, "6-20"))
+SESSION_LENGTH_ABOVE = "21+"
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per day by length band (events per session), with each
+    band's share of the day's sessions and its mean duration, to track
+    engagement drift."""
+    from encore.functions.buckets import bucket
+
+    s = sessions(spark, data_dir).select(
+        utc_date("session_start").alias("session_date"),
+        bucket("event_count", SESSION_LENGTH_BANDS, SESSION_LENGTH_ABOVE).alias("length_band"),
+        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / MICROS_PER_SECOND).alias("duration"))
+    g = s.groupBy("session_date", "length_band").agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg("duration").alias("avg_duration_sec"))
+    # At most four bands per day: a tiny window.
+    day = Window.partitionBy("session_date")
+    return g.withColumn("share", F.col("sessions") / F.sum("sessions").over(day))
+
+
 # ---- SQL statements of the results above (DuckDB, over the landed tables) ----
 
 SESSION_STATS_DAILY_SQL = f"""
@@ -157,3 +179,13 @@ p AS (SELECT lag(song_id) OVER (PARTITION BY user_id, session_start ORDER BY eve
              song_id AS to_song FROM e)
 SELECT from_song, to_song, count(*) AS transitions FROM p WHERE from_song IS NOT NULL GROUP BY ALL
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH s AS ({SESSIONIZE_LISTENS_SQL}),
+b AS (SELECT CAST(session_start AS DATE) AS session_date,
+             CASE WHEN event_count <= 1 THEN '1' WHEN event_count <= 5 THEN '2-5'
+                  WHEN event_count <= 20 THEN '6-20' ELSE '21+' END AS length_band,
+             (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration FROM s),
+g AS (SELECT session_date, length_band, count(*) AS sessions, avg(duration) AS avg_duration_sec FROM b GROUP BY ALL)
+SELECT *, sessions / sum(sessions) OVER (PARTITION BY session_date) AS share FROM g
+"""

@@ -34,6 +34,8 @@ CASES = [
     (recommend.popular_unheard_songs, recommend.POPULAR_UNHEARD_SONGS_SQL),
     (recommend.similar_listeners, recommend.SIMILAR_LISTENERS_EXACT_SQL),
     (warehouse.star_schema_listens, warehouse.STAR_SCHEMA_LISTENS_SQL),
+    (charts.artist_weekly_momentum, charts.ARTIST_WEEKLY_MOMENTUM_SQL),
+    (session_reports.session_length_distribution, session_reports.SESSION_LENGTH_DISTRIBUTION_SQL),
 ]
 
 
