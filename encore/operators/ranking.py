@@ -49,13 +49,14 @@ def exact_median(df: DataFrame, group_col: str, value_col: str, out: str = "medi
 
     Values are numbered globally in (group, value) order; subtracting the
     count of rows in earlier groups gives each value's rank in its group,
-    and only the one or two middle ranks are kept."""
+    and only the one or two middle ranks are kept. Group sizes are ordered
+    in one task, so this suits a modest number of groups (days, hours)."""
     numbered = global_row_number(df.select(group_col, value_col), [F.asc(group_col), F.asc(value_col)], "__pos")
     sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
     # One row per group: small enough to order in a single task.
     sizes = sizes.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    ranked = numbered.join(F.broadcast(sizes), group_col).withColumn("__rank", F.col("__pos") - F.col("__before"))
+    ranked = numbered.join(sizes, group_col).withColumn("__rank", F.col("__pos") - F.col("__before"))
     middle = ranked.where(
         (F.col("__rank") == F.floor((F.col("__n") + 1) / 2)) | (F.col("__rank") == F.ceil((F.col("__n") + 1) / 2)))
     return middle.groupBy(group_col).agg(F.avg(value_col).alias(out))

@@ -65,22 +65,21 @@ def build_song_dim(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def build_user_dim_history(users: DataFrame) -> DataFrame:
-    """Every distinct profile version with its validity interval."""
-    from pyspark.sql import Window
-
-    versions = users.dropDuplicates(["user_id", "updated_ts"])
-    w = Window.partitionBy("user_id").orderBy("updated_ts")
-    return versions.select(
-        "user_id",
-        F.col("updated_ts").alias("valid_from"),
-        F.lead("updated_ts").over(w).alias("valid_to"),
-        "country",
-        "user_segment",
-        F.lower(F.trim("subscription")).alias("subscription"),
-    ).select(
-        "user_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-        "country", "user_segment", "subscription",
-    )
+    """Every distinct profile version with its validity interval. A
+    version's end is the next version's start: versions are numbered per user
+    and joined to their successor, so no task holds all of a user's history."""
+    from encore.operators.sequences import number_events
+
+    versions = users.dropDuplicates(["user_id", "updated_ts"]).select(
+        "user_id", "updated_ts", "country", "user_segment", F.lower(F.trim("subscription")).alias("subscription"))
+    numbered = number_events(versions, ts_col="updated_ts", tiebreak="updated_ts", out="__v")
+    successor = numbered.select(F.col("user_id").alias("__uid"), (F.col("__v") - 1).alias("__prev_v"),
+                                F.col("updated_ts").alias("valid_to"))
+    joined = numbered.join(successor, (numbered["user_id"] == successor["__uid"])
+                           & (numbered["__v"] == successor["__prev_v"]), "left")
+    return joined.select(
+        "user_id", F.col("updated_ts").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"), "country", "user_segment", "subscription")
 
 
 def user_dim(spark: SparkSession, data_dir: str) -> DataFrame:

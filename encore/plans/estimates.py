@@ -73,21 +73,40 @@ def hash_uniform(key: str, seed: int):
     return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(SAMPLE_BUCKETS)) / float(SAMPLE_BUCKETS)
 
 
+# Hash draws below the oversampled rate are binned this finely to find each
+# stratum's cut without ranking whole strata.
+SAMPLE_BINS = 4096
+
+
 def stratified_sample(df: DataFrame, strata: list, key: str, fraction: float, seed: int) -> DataFrame:
-    """About ``fraction`` of each stratum: the round(fraction * N) rows with
-    the smallest hash draws, chosen from an oversampled candidate set.
+    """Exactly round(fraction * N) rows of each stratum of N rows: those
+    with the smallest hash draws (ties by key).
 
     The choice depends only on the key and the seed, never on row order or
-    partitioning. Stratum sizes come from a grouped count; the ranking
-    window runs over the candidates only."""
+    partitioning. Candidates are rows drawn below ``OVERSAMPLE * fraction``;
+    a per-stratum histogram of their draws locates the bin holding the cut,
+    every candidate below that bin is kept, and only the rows of the cut bin
+    are ranked. No task ever ranks a whole stratum."""
     from pyspark.sql import Window
 
-    u = hash_uniform(key, seed)
+    limit = min(1.0, OVERSAMPLE * fraction)
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("__n"))
-    candidates = df.withColumn("__u", u).where(F.col("__u") < min(1.0, OVERSAMPLE * fraction))
-    ranked = candidates.join(sizes, strata).withColumn(
-        "__r", F.row_number().over(Window.partitionBy(*strata).orderBy("__u", key)))
-    return ranked.where(F.col("__r") <= F.round(F.col("__n") * fraction)).drop("__u", "__n", "__r")
+    sizes = sizes.withColumn("__k", F.round(F.col("__n") * fraction).cast("bigint"))
+    cands = (df.withColumn("__u", hash_uniform(key, seed)).where(F.col("__u") < limit)
+             .withColumn("__bin", F.least(F.floor(F.col("__u") / limit * SAMPLE_BINS), F.lit(SAMPLE_BINS - 1))))
+    hist = cands.groupBy(*strata, "__bin").agg(F.count(F.lit(1)).alias("__c"))
+    upto = Window.partitionBy(*strata).orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("__cum", F.sum("__c").over(upto)).join(sizes, strata)
+    # The cut bin: the first whose cumulative count reaches k.
+    cut = hist.where(F.col("__cum") >= F.col("__k")).groupBy(*strata).agg(
+        F.min(F.struct("__bin", (F.col("__cum") - F.col("__c")).alias("__below"))).alias("__cut"))
+    tagged = cands.join(sizes.select(*strata, "__k"), strata).join(cut, strata, "left")
+    whole = tagged.where(F.col("__cut").isNull() | (F.col("__bin") < F.col("__cut.__bin")))
+    boundary = tagged.where(F.col("__bin") == F.col("__cut.__bin"))
+    ranked = boundary.withColumn(
+        "__r", F.row_number().over(Window.partitionBy(*strata, "__bin").orderBy("__u", key)))
+    picked = ranked.where(F.col("__r") <= F.col("__k") - F.col("__cut.__below")).drop("__r")
+    return whole.unionByName(picked).drop("__u", "__bin", "__k", "__cut")
 
 
 def stratified_listen_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
