@@ -75,25 +75,38 @@ def stream_windowed_action_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---- play / reaction join -------------------------------------------------------
 
-def play_reaction_pairs(plays_src: DataFrame, reactions_src: DataFrame, within: str = "30 minutes",
+def play_reaction_pairs(plays_src: DataFrame, reactions_src: DataFrame, within_minutes: int = 30,
                         delay: str = WATERMARK) -> DataFrame:
-    """Pairs of a play and the same user's like or skip within ``within``
-    after it. Both sides carry watermarks, so join state is bounded."""
+    """Pairs of a play and the same user's like or skip at most
+    ``within_minutes`` after it. Both sides carry watermarks, so join state
+    is bounded.
+
+    Besides the user, the join matches on a time slot of ``within_minutes``:
+    a play is keyed by its slot, and each reaction is offered under its own
+    slot and the one before, which holds every play it can pair with. Each
+    pair is found exactly once, and a row is compared only with the user's
+    rows from a short span, never with their whole history."""
+    slot_us = within_minutes * 60 * 1_000_000
+
     def side(src: DataFrame, actions: tuple) -> DataFrame:
         timed = src.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-        s = standardize_stream(timed, "event_ts", delay)
-        return s.where(F.col("action").isin(*actions))
+        timed = timed.withColumn("action", normalized_action("action")).where(F.col("action").isin(*actions))
+        return dedup_stream(timed, delay, "event_ts")
 
     plays = side(plays_src, ("play",)).select(
         F.col("user_id").alias("p_user"), F.col("event_id").alias("play_event_id"),
-        F.col("event_ts").alias("play_ts"), F.col("song_id").alias("play_song_id"))
+        F.col("event_ts").alias("play_ts"), F.col("song_id").alias("play_song_id"),
+        F.floor(F.unix_micros("event_ts") / slot_us).alias("p_slot"))
     reactions = side(reactions_src, ("like", "skip")).select(
         F.col("user_id").alias("r_user"), F.col("event_id").alias("reaction_event_id"),
         F.col("action").alias("reaction"), F.col("event_ts").alias("reaction_ts"),
-        F.col("song_id").alias("reaction_song_id"))
+        F.col("song_id").alias("reaction_song_id"),
+        F.explode(F.array(F.floor(F.unix_micros("event_ts") / slot_us),
+                          F.floor(F.unix_micros("event_ts") / slot_us) - 1)).alias("r_slot"))
     cond = ((F.col("p_user") == F.col("r_user"))
+            & (F.col("p_slot") == F.col("r_slot"))
             & (F.col("reaction_ts") > F.col("play_ts"))
-            & (F.col("reaction_ts") <= F.col("play_ts") + F.expr(f"INTERVAL {within}")))
+            & (F.col("reaction_ts") <= F.col("play_ts") + F.expr(f"INTERVAL {within_minutes} MINUTES")))
     joined = plays.join(reactions, cond, "inner")
     return joined.select(F.col("p_user").alias("user_id"), "play_event_id", "reaction_event_id", "reaction",
                          "play_ts", "reaction_ts", "play_song_id", "reaction_song_id")
