@@ -17,7 +17,7 @@ from encore.functions.timeparts import utc_date, week_start
 from encore.operators import activity
 from encore.operators.ranking import top_k
 from encore.plans import catalogue
-from encore.plans.listening import CLEAN_LISTENS_SQL, attach_songs, attach_users, clean_listens
+from encore.plans.listening import CLEAN_LISTENS_SQL, attach_songs, clean_listens
 
 CANONICAL_LISTENER_COUNTRIES = ("India", "United States", "United Kingdom")
 

@@ -10,7 +10,7 @@ from encore.operators.ranking import exact_median
 from encore.operators.sequences import next_in_sequence, number_events
 from encore.operators.sessions import label_sessions, summarize_sessions
 from encore.sources.workspace import ensure_checkpoint_dir
-from encore.plans.listening import CLEAN_LISTENS_SQL, SESSION_EVENTS_SQL, SESSIONIZE_LISTENS_SQL, clean_listens
+from encore.plans.listening import SESSION_EVENTS_SQL, SESSIONIZE_LISTENS_SQL, clean_listens
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
