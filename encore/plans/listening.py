@@ -193,9 +193,6 @@ def log_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     "first_broker_ts", "last_broker_ts")
 
 
-def weekly_key(col: str = "event_ts"):
-    return week_start(utc_date(col))
-
 
 # ---- SQL statements of the results above (DuckDB, over the landed tables) ----
 
