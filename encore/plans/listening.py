@@ -29,6 +29,20 @@ def clean_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.standardize_events(raw_listens(spark, data_dir))
 
 
+def session_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, time) rows of listens with a known action, copies included:
+    the same (user, time) set as the clean listens without deduplicating,
+    which is all the sessionizer's bucket summaries need."""
+    raw = raw_listens(spark, data_dir)
+    return raw.where(activity.normalized_action("action").isin(*activity.ACTIONS)).select("user_id", "event_ts")
+
+
+def labelled_listens(spark: SparkSession, data_dir: str, keep_unlabelled: bool = False) -> DataFrame:
+    """Clean listens with ``session_start``."""
+    return label_sessions(clean_listens(spark, data_dir), keep_unlabelled=keep_unlabelled,
+                          boundaries=session_boundaries(spark, data_dir))
+
+
 def standardize_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listens: action normalized, unknown actions dropped, one row per event."""
     return clean_listens(spark, data_dir).select(*activity.LISTEN_COLUMNS)
@@ -36,12 +50,12 @@ def standardize_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions split by more than 30 minutes of inactivity."""
-    return summarize_sessions(label_sessions(clean_listens(spark, data_dir)))
+    return summarize_sessions(labelled_listens(spark, data_dir))
 
 
-def with_sessions(listens: DataFrame) -> DataFrame:
+def with_sessions(listens: DataFrame, boundaries: DataFrame | None = None) -> DataFrame:
     """All listens with ``session_start``; NULL where user or time is NULL."""
-    return label_sessions(listens, keep_unlabelled=True)
+    return label_sessions(listens, keep_unlabelled=True, boundaries=boundaries)
 
 
 def attach_songs(listens: DataFrame, song_dim: DataFrame) -> DataFrame:
@@ -68,7 +82,7 @@ ENRICHED_COLUMNS = ("event_id", "event_ts", "user_id", "song_id", "action", "ms_
 
 def enrich_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean listen with song, artist, user and session attributes."""
-    listens = with_sessions(clean_listens(spark, data_dir))
+    listens = with_sessions(clean_listens(spark, data_dir), session_boundaries(spark, data_dir))
     out = attach_songs(listens, catalogue.song_dim(spark, data_dir))
     out = attach_users(out, catalogue.user_dim(spark, data_dir))
     return out.select(*ENRICHED_COLUMNS)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from encore.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from encore.operators.ranking import exact_median
 from encore.operators.sequences import next_in_sequence, number_events
-from encore.operators.sessions import label_sessions, summarize_sessions
+from encore.operators.sessions import summarize_sessions
 from encore.sources.workspace import ensure_checkpoint_dir
-from encore.plans.listening import SESSION_EVENTS_SQL, SESSIONIZE_LISTENS_SQL, clean_listens
+from encore.plans.listening import SESSION_EVENTS_SQL, SESSIONIZE_LISTENS_SQL, labelled_listens
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize_sessions(label_sessions(clean_listens(spark, data_dir)))
+    return summarize_sessions(labelled_listens(spark, data_dir))
 
 
 def session_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def concurrent_listeners_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_sessions(clean_listens(spark, data_dir))
+    return labelled_listens(spark, data_dir)
 
 
 def longest_skip_runs(labelled: DataFrame) -> DataFrame:

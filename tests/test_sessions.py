@@ -116,3 +116,18 @@ def test_transitions_ignore_other_actions_and_sessions(spark):
             (1, 3700 + 4000, "play", 3), (2, 10, "play", 5), (2, 20, "play", None), (2, 30, "play", 6)]
     out = play_transitions(label_sessions(_actions(spark, rows)))
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2), (2, 2), (5, 6)]
+
+
+def test_boundaries_with_copies_give_same_labels(spark):
+    rng = random.Random(9)
+    rows = []
+    for user in range(4):
+        t = 0
+        for _ in range(40):
+            rows.append((user, t))
+            t += rng.choice([0, 30, 1799, 1800, 1801, 5000])
+    events = _events(spark, rows)
+    copies = events.unionByName(events.where(F.col("event_id") % 3 == 0)).select("user_id", "event_ts")
+    plain = label_sessions(events).select("event_id", "session_start").collect()
+    with_copies = label_sessions(events, boundaries=copies).select("event_id", "session_start").collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, with_copies))
