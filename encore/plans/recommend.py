@@ -153,6 +153,7 @@ def transition_rank(edges: DataFrame, tolerance: float = 1e-5, max_iter: int = 2
     edges with the current scores; lineage is cut with ``checkpoint``."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_weight"))
     norm = (edges.join(out_w.withColumnRenamed("node", "src"), "src")
