@@ -34,6 +34,10 @@ def song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("song_id", F.coalesce("popularity", F.lit(0)).cast("bigint").alias("popularity"))
 
 
+# Ranking positions joined through a broadcast slice in popular_unheard_songs.
+HOT_POSITIONS = 1000
+
+
 def popular_unheard_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each listener, the ``k`` most played catalogue songs they have never
     listened to.
@@ -57,7 +61,14 @@ def popular_unheard_songs(spark: SparkSession, data_dir: str, k: int = 10) -> Da
             .join(F.broadcast(n_songs), how="cross")
             .select("user_id", F.least(F.lit(k) + F.coalesce("h", F.lit(0)), F.col("n_songs")).alias("m")))
     positions = need.where(F.col("m") > 0).select("user_id", F.explode(F.sequence(F.lit(1), F.col("m"))).alias("pos"))
-    candidates = positions.join(ranked, "pos").withColumn("__sid", F.col("song_id").cast("bigint"))
+    # Every listener asks for the first positions, so those are hot join
+    # keys. Positions up to HOT_POSITIONS join a broadcast of that slice of
+    # the ranking (at most HOT_POSITIONS rows, whatever the data size); the
+    # rest, spread thin, join the ranking normally.
+    head = positions.where(F.col("pos") <= HOT_POSITIONS).join(
+        F.broadcast(ranked.where(F.col("pos") <= HOT_POSITIONS)), "pos")
+    tail = positions.where(F.col("pos") > HOT_POSITIONS).join(ranked.where(F.col("pos") > HOT_POSITIONS), "pos")
+    candidates = head.unionByName(tail).withColumn("__sid", F.col("song_id").cast("bigint"))
     unheard = candidates.join(heard.select("user_id", F.col("song_id").alias("__sid")), ["user_id", "__sid"],
                               "left_anti")
     top = top_k(unheard, ["user_id"], [F.asc("pos")], k)

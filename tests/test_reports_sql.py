@@ -44,3 +44,10 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     data_dir = scale_dir(scale)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_popular_unheard_with_small_broadcast_slice(spark, monkeypatch):
+    # A tiny slice sends most positions through the ordinary join.
+    monkeypatch.setattr(recommend, "HOT_POSITIONS", 3)
+    data_dir = scale_dir("sf0.01")
+    assert_same(recommend.popular_unheard_songs(spark, data_dir), data_dir, recommend.POPULAR_UNHEARD_SONGS_SQL)
