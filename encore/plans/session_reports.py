@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
+
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 from encore.operators.ranking import exact_median
 from encore.operators.sequences import next_in_sequence, number_events
 from encore.operators.sessions import summarize_sessions
@@ -39,7 +41,7 @@ def peak_concurrency(intervals: DataFrame, start_col: str = "session_start", end
     interval ends (down), so the peak is at the hour's first instant or at a
     start. The coverage entering each hour comes from hourly start and end
     counts accumulated over the hour grid (one row per hour); the sweep
-    itself is partitioned by hour, so no task sees more than one hour."""
+    itself is partitioned by hour and minute."""
     iv = intervals.select(F.unix_micros(start_col).alias("s"), F.unix_micros(end_col).alias("e"))
     points = iv.select(F.col("s").alias("t"), F.lit(1).alias("d")).unionByName(
         iv.select(F.col("e").alias("t"), F.lit(-1).alias("d")))
@@ -55,9 +57,18 @@ def peak_concurrency(intervals: DataFrame, start_col: str = "session_start", end
     before = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
     g = g.withColumn("base", F.coalesce(F.sum(F.col("starts") - F.col("ends")).over(before), F.lit(0)))
 
-    # Within an hour: starts at an instant count before ends at it.
-    w = Window.partitionBy("h").orderBy("t", F.desc("d")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = points.withColumn("run", F.sum("d").over(w))
+    # Within an hour: starts at an instant count before ends at it. The
+    # running sum is taken within (hour, minute) windows, plus the net change
+    # of the hour's earlier minutes (a window over at most 60 rows), so even
+    # a crowded hour is swept by many tasks.
+    points = points.withColumn("m", F.floor(F.col("t") / MICROS_PER_MINUTE))
+    w = Window.partitionBy("h", "m").orderBy("t", F.desc("d")).rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    minutes = points.groupBy("h", "m").agg(F.sum("d").alias("net"))
+    earlier = Window.partitionBy("h").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("h", "m", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    inside = points.withColumn("local", F.sum("d").over(w)).join(minutes, ["h", "m"]).withColumn(
+        "run", F.col("before") + F.col("local"))
     at_starts = inside.where(F.col("d") == 1).groupBy("h", "t").agg(F.max("run").alias("run"))
     # Highest coverage first, then the earliest instant.
     best_start = at_starts.groupBy("h").agg(F.max(F.struct("run", (-F.col("t")).alias("neg_t"))).alias("b"))

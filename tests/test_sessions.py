@@ -131,3 +131,23 @@ def test_boundaries_with_copies_give_same_labels(spark):
     plain = label_sessions(events).select("event_id", "session_start").collect()
     with_copies = label_sessions(events, boundaries=copies).select("event_id", "session_start").collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, with_copies))
+
+
+def test_peak_concurrency_matches_direct_count(spark):
+    from encore.plans.session_reports import peak_concurrency
+
+    rng = random.Random(4)
+    intervals = []
+    for _ in range(60):
+        start = rng.randrange(0, 4 * 3600)
+        intervals.append((start, start + rng.choice([0, 59, 60, 61, 600, 3599, 3600, 5000])))
+    df = spark.createDataFrame([(BASE + timedelta(seconds=a), BASE + timedelta(seconds=b)) for a, b in intervals],
+                               "session_start timestamp, session_end timestamp")
+    got = {r["hour_start"]: (r["peak_users"], r["peak_at"]) for r in peak_concurrency(df).collect()}
+    want = {}
+    hours = {h for a, b in intervals for h in range(a // 3600, b // 3600 + 1)}
+    for h in hours:
+        instants = {h * 3600} | {a for a, _ in intervals if a // 3600 == h}
+        best = max(instants, key=lambda t: (sum(a <= t <= b for a, b in intervals), -t))
+        want[BASE + timedelta(hours=h)] = (sum(a <= best <= b for a, b in intervals), BASE + timedelta(seconds=best))
+    assert got == want
