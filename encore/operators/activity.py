@@ -2,9 +2,10 @@
 
 ``standardize_events`` produces the clean listens every report starts from:
 the action trimmed and lower-cased, unknown actions dropped, one row per
-event id. Rows sharing an event id are identical redelivered copies, so
-one row per event id is one row per distinct whole row: a hash aggregate on
-the row itself, combined map-side, with no per-column buffers or sorts.
+event id. Rows sharing an event id are identical redelivered copies, so any
+copy serves: the deduplication keeps the first value of each column per
+event id, combined map-side. Columns a report does not use drop out of that
+aggregate, so the Parquet scan reads only the columns the report needs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ LISTEN_COLUMNS = ("event_id", "event_ts", "user_id", "song_id", "action", "devic
 def standardize_events(events: DataFrame) -> DataFrame:
     """Normalize ``action``, keep play/pause/skip/like, one row per event_id."""
     out = events.withColumn("action", normalized_action("action")).where(F.col("action").isin(*ACTIONS))
-    return out.distinct()
+    return out.dropDuplicates(["event_id"])
 
 
 def played_ms(col: str = "ms_played") -> Column:
