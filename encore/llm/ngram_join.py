@@ -107,7 +107,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     tokens = (described.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
               .select("id", "n", F.posexplode("prefix").alias("pos", "token"))
               .select("token", "id", (F.col("n") * 2**31 + F.col("n") - F.col("pos")).alias("sizes")))
-    leaders = tokens.groupBy("token").agg(F.min_by("sizes", "id").alias("lead_sizes"), F.min("id").alias("lead"), F.max("id").alias("last"))
+    leaders = tokens.groupBy("token").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
     shared = scratch.save(tokens.join(leaders.where("lead < last").drop("last"), "token"), "shared")
 
     def can_match(a: str, b: str):
@@ -137,7 +137,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .where(both * (100 + percent) >= (F.size("second_a") + F.size("second_b")) * percent)
                 .drop(*[f"{c}_{x}" for c in sets.columns for x in "ab"]))
 
-    near_lead = shared.where(F.col("id") != F.col("lead")).where(can_match("sizes", "lead_sizes"))
+    near_lead = shared.where("id <> lead")
     groups = connected_components(linked(near_lead.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()), scratch, "near-lead")
 
     named = (shared.select("token", "id", "sizes").join(groups.withColumnRenamed("node", "id"), "id", "left")

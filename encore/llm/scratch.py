@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.sources.workspace import shared_root
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """A fresh folder under the shared root; every table in it is written once."""
 
@@ -21,7 +24,14 @@ class Scratch:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(self.path(name))
+        """Write a table and read it from there. Nothing needs its shuffle
+        files any more then, so Spark removes them at once."""
+        before = self.spark.conf.get(_CLEANUP, "false")
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(self.path(name))
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, name: str) -> None:
