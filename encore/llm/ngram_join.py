@@ -124,31 +124,36 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 [batch["id"], pa.array([_prefix(len(s), percent) for s in sets], pa.int32()), _lists(second),
                  _lists([t[:_prefix(len(t), percent)] for t in third])], ["id", "p", "second", "third"])
 
-    sets = scratch.save(docs.join(shared.select("id").distinct(), "id", "left_semi")
-                        .mapInArrow(texts_in_order, "id long, p int, second array<long>, third array<long>"), "sets")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that also share a prefix token under the other orders and then pass the comparison of whole sets."""
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """Components of the links among the pairs (a, b, from, to). A link's pair also shares a prefix token
+        under the other orders and passes the comparison of whole sets; it joins ``from`` and ``to``."""
+        pairs = scratch.save(pairs, f"{name}-pairs")
+        either = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        sets = scratch.save(docs.join(either, "id", "left_semi")
+                            .mapInArrow(texts_in_order, "id long, p int, second array<long>, third array<long>"), f"{name}-sets")
         side = lambda x: sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns])
         both = F.size(F.array_intersect("second_a", "second_b"))
-        return (pairs.join(side("b"), F.col("b") == F.col("id_b")).join(side("a"), F.col("a") == F.col("id_a"))
-                .where(F.arrays_overlap(F.slice("second_a", 1, F.col("p_a")), F.slice("second_b", 1, F.col("p_b"))))
-                .where(F.arrays_overlap("third_a", "third_b"))
-                .where(both * (100 + percent) >= (F.size("second_a") + F.size("second_b")) * percent)
-                .drop(*[f"{c}_{x}" for c in sets.columns for x in "ab"]))
-
-    near_lead = shared.where("id <> lead")
-    groups = connected_components(linked(near_lead.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()), scratch, "near-lead")
+        links = (pairs.join(side("b"), F.col("b") == F.col("id_b")).join(side("a"), F.col("a") == F.col("id_a"))
+                 .where(F.arrays_overlap(F.slice("second_a", 1, F.col("p_a")), F.slice("second_b", 1, F.col("p_b"))))
+                 .where(F.arrays_overlap("third_a", "third_b"))
+                 .where(both * (100 + percent) >= (F.size("second_a") + F.size("second_b")) * percent))
+        groups = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")), scratch, name)
+        scratch.drop(f"{name}-sets")
+        return groups
+
+    first = shared.where("id = lead").groupBy("token").agg(F.max("sizes").alias("lead_sizes"))
+    near_lead = shared.where("id <> lead").join(first, "token").where(can_match("sizes", "lead_sizes"))
+    groups = linked(near_lead.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+                    .select("a", "b", F.col("a").alias("from"), F.col("b").alias("to")), "near-lead")
 
     named = (shared.select("token", "id", "sizes").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     split = named.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     named = scratch.save(named.join(split, "token", "left_semi"), "split")
     other = named.select("token", F.col("id").alias("b"), F.col("sizes").alias("sizes_b"), F.col("component").alias("to"))
-    pairs = (named.join(other, "token").where("component < to").where(can_match("sizes", "sizes_b"))
-             .select(F.col("id").alias("a"), "b", "component", "to").distinct())
-    across = linked(pairs).select(F.col("component").alias("a"), F.col("to").alias("b"))
-    merged = connected_components(across, scratch, "across")
+    across = (named.join(other, "token").where("component < to").where(can_match("sizes", "sizes_b"))
+              .select(F.col("id").alias("a"), "b", F.col("component").alias("from"), "to").distinct())
+    merged = linked(across, "across")
 
     members = (classes.join(groups.withColumnRenamed("node", "class"), "class", "left")
                .withColumn("node", F.coalesce("component", "class")).drop("component")
