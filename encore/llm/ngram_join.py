@@ -23,6 +23,8 @@ from encore.sources.tables import load
 
 #: Counters of the frequency sketch that every task holds: 1 byte each.
 SKETCH_BITS = 18
+#: Cells in which each document's shingles are counted.
+CELLS = 256
 #: One multiplier per global token order; each breaks frequency ties in its own way.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 
@@ -33,9 +35,9 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
         yield batch, [shingle_set(hasher.words(t.as_py()), words) for t in batch["text"]]
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
+def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.ListArray:
     offsets = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-    flat = np.concatenate(values).view(np.int64) if values else np.empty(0, np.int64)
+    flat = np.concatenate(values).view(kind) if values else np.empty(0, kind)
     return pa.ListArray.from_arrays(offsets, flat)
 
 
@@ -96,11 +98,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch, sets in _sets(batches, words):
             sums = np.array([[s.sum(), (s * (s >> np.uint64(29))).sum()] for s in sets], np.uint64).reshape(-1, 2)
             prefixes = [_ordered(s, held.value, 0)[:_prefix(len(s), percent)] for s in sets]
+            cells = [np.bincount((s % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0].copy().view(np.int64)),
-                 pa.array(sums[:, 1].copy().view(np.int64)), _lists(prefixes)], ["id", "n", "sum1", "sum2", "prefix"])
+                 pa.array(sums[:, 1].copy().view(np.int64)), _lists(prefixes), _lists(cells, np.int32)],
+                ["id", "n", "sum1", "sum2", "prefix", "cells"])
 
-    described = scratch.save(docs.mapInArrow(describe, "id long, n long, sum1 long, sum2 long, prefix array<long>"), "described")
+    described = scratch.save(docs.mapInArrow(describe, 
+                             "id long, n long, sum1 long, sum2 long, prefix array<long>, cells array<int>"), "described")
     equal = ["n", "sum1", "sum2"]
     classes = scratch.save(described.where("n > 0 and id is not null").groupBy(equal).agg(F.min("id").alias("class")), "classes")
 
@@ -126,8 +131,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """Components of the links among the pairs (a, b, from, to). A link's pair also shares a prefix token
-        under the other orders and passes the comparison of whole sets; it joins ``from`` and ``to``."""
-        pairs = scratch.save(pairs, f"{name}-pairs")
+        under the other orders and passes the comparison of whole sets; it joins ``from`` and ``to``.
+
+        Two sets differ in at least as many shingles as the counts in their cells do, so most
+        pairs that share no more than a passage go before any whole set is moved."""
+        counted = lambda x: described.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("cells").alias(f"cells_{x}"))
+        apart = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+        pairs = scratch.save(pairs.join(counted("b"), "b").join(counted("a"), "a")
+                             .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+                             .select("a", "b", "from", "to").distinct(), f"{name}-pairs")
         either = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         sets = scratch.save(docs.join(either, "id", "left_semi")
                             .mapInArrow(texts_in_order, "id long, p int, second array<long>, third array<long>"), f"{name}-sets")
@@ -158,7 +170,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = (classes.join(groups.withColumnRenamed("node", "class"), "class", "left")
                .withColumn("node", F.coalesce("component", "class")).drop("component")
                .join(merged, "node", "left").select(*equal, F.coalesce("component", "node").alias("component_id")))
-    return (described.drop("prefix").join(members, equal, "left")
+    return (described.drop("prefix", "cells").join(members, equal, "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
