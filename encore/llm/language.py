@@ -61,6 +61,8 @@ def learn(counts: pa.Table) -> Model:
     """The bits' classifiers from counts per language (``lang``, ``slot``, ``n``)."""
     languages = sorted(set(counts["lang"].to_pylist()))
     codes = codewords(len(languages))
+    if not languages:
+        return Model(languages, codes, *[np.empty(0)] * 3)
     seen = np.full((len(languages), 1 << SLOT_BITS), 0.5)
     np.add.at(seen, (np.searchsorted(languages, counts["lang"].to_pylist()), counts["slot"].to_numpy()), counts["n"].to_numpy())
     share = seen / seen.sum(1, keepdims=True)

@@ -74,17 +74,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     start = F.col("place") - F.col("at")
     voted = (pairs.join(F.broadcast(_templates(docs.sparkSession)), "pair")
              .select("doc_id", "phrase", "label", "exact", "length", start.alias("start"),
-                     F.when(start >= 0, F.array_join(F.expr("slice(words, place - at + 1, length)"), " ")).alias("span")))
+                     F.expr(f"slice(words, greatest(place - at, 0) + 1, length + {shift})").alias("span")))
     diagonals = (voted.groupBy("doc_id", "phrase", "label", "exact", "length", "start")
                  .agg(F.count("*").alias("votes"), F.max("span").alias("span")))
 
     same = Window.partitionBy("doc_id", "phrase").orderBy("start")
     apart = F.col("exact") | F.coalesce(F.col("start") - F.lag("start").over(same) > shift, F.lit(True))
     merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("group", F.sum("apart").over(same))
-    best = F.struct("votes", -F.col("start"))
+    # From the group's first diagonal on, as many words as the notice has and its diagonals shift.
+    span = F.array_join(F.slice(F.min_by("span", "start"), 1, F.first("length") + F.least(F.max("start") - F.min("start"), F.lit(shift))), " ")
     likeness = 1 - F.levenshtein("span", "phrase") / F.greatest(F.length("span"), F.length("phrase"), F.lit(1))
     found = (merged.groupBy("doc_id", "phrase", "label", "exact", "length", "group")
-             .agg(F.sum("votes").alias("votes"), F.max_by("span", best).alias("span"), F.max_by("start", best).alias("start"))
+             .agg(F.sum("votes").alias("votes"), span.alias("span"), F.min("start").alias("start"))
              .where(F.col("votes") >= F.when(F.col("exact"), 1.0).otherwise(votes) * (F.col("length") - 1))
              .withColumn("likeness", likeness)
              .where(F.col("likeness") >= F.when(F.col("exact"), 1.0).otherwise(alike)))
