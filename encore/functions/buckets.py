@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Age segments: (upper bound inclusive, label); above the last bound is "Senior".
-AGE_SEGMENTS = ((17, "Teen"), (40, "Adult"), (60, "Middle adulthood"))
-AGE_SEGMENT_ABOVE = "Senior"
-
-# Song lengths in seconds: under 150 "Short", 150 to 240 "Standard", else "Long".
-LENGTH_CATEGORIES = ((149, "Short"), (240, "Standard"))
-LENGTH_CATEGORY_ABOVE = "Long"
-
-
 def bucket(col: str | Column, bounds, above: str) -> Column:
     """Label of the first ``(upper_inclusive, label)`` bound that ``col`` does
     not exceed, else ``above``. NULL input falls through to ``above`` as in an
@@ -26,14 +17,18 @@ def bucket(col: str | Column, bounds, above: str) -> Column:
 
 
 def age_segment(col: str | Column) -> Column:
-    return bucket(col, AGE_SEGMENTS, AGE_SEGMENT_ABOVE)
+    """Under 18 "Teen", to 40 "Adult", to 60 "Middle adulthood", else "Senior"."""
+    age = F.col(col) if isinstance(col, str) else col
+    return F.when(age < 18, "Teen").when(age <= 40, "Adult").when(age <= 60, "Middle adulthood").otherwise("Senior")
 
 
 def length_category(col: str | Column) -> Column:
-    return bucket(col, LENGTH_CATEGORIES, LENGTH_CATEGORY_ABOVE)
+    """Under 150 seconds "Short", to 240 "Standard", else "Long"."""
+    seconds = F.col(col) if isinstance(col, str) else col
+    return F.when(seconds < 150, "Short").when(seconds <= 240, "Standard").otherwise("Long")
 
 
 # DuckDB spellings; ``{x}`` is the input expression.
-AGE_SEGMENT_SQL = ("(CASE WHEN {x} <= 17 THEN 'Teen' WHEN {x} <= 40 THEN 'Adult' "
+AGE_SEGMENT_SQL = ("(CASE WHEN {x} < 18 THEN 'Teen' WHEN {x} <= 40 THEN 'Adult' "
                    "WHEN {x} <= 60 THEN 'Middle adulthood' ELSE 'Senior' END)")
-LENGTH_CATEGORY_SQL = "(CASE WHEN {x} <= 149 THEN 'Short' WHEN {x} <= 240 THEN 'Standard' ELSE 'Long' END)"
+LENGTH_CATEGORY_SQL = "(CASE WHEN {x} < 150 THEN 'Short' WHEN {x} <= 240 THEN 'Standard' ELSE 'Long' END)"

@@ -46,7 +46,10 @@ EVENT_COLUMNS = ("event_id", "event_ts", "user_id", "song_id", "action", "device
 
 
 def parse_payload(col: str = "payload") -> Column:
-    return F.from_json(F.col(col), PAYLOAD_SHAPE)
+    """The payload's fields; NULL unless it is exactly one JSON object. Read
+    as the only element of an array, text after the object makes it invalid."""
+    alone = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(PAYLOAD_SHAPE))
+    return F.when(F.size(alone) == 1, alone[0])
 
 
 def _quoted(field: str, payload: str = "payload") -> Column:

@@ -3,7 +3,8 @@
 A load replaces the table (drop and recreate), like a full refresh. The
 connection comes from the caller; ``warehouse_from_conf`` reads it from the
 session (``spark.encore.warehouse.url`` and ``spark.encore.warehouse.driver``,
-plus ``user``/``password`` keys under the same prefix). In local mode, when
+plus ``user``, ``password``, ``batchsize`` and ``numPartitions``, the most
+connections that a load opens, under the same prefix). In local mode, when
 nothing is configured, an in-memory embedded Derby database stands in; it
 lives inside the one JVM and opens no port.
 """
@@ -43,7 +44,7 @@ def warehouse_from_conf(spark: SparkSession) -> Warehouse:
             raise RuntimeError(f"set {CONF_PREFIX}url to the warehouse's JDBC URL")
         return Warehouse(LOCAL_URL, {"driver": LOCAL_DRIVER})
     props = {}
-    for key in ("driver", "user", "password", "batchsize"):
+    for key in ("driver", "user", "password", "batchsize", "numPartitions"):
         value = conf.get(CONF_PREFIX + key, None)
         if value is not None:
             props[key] = value

@@ -29,6 +29,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the micro-batches whose output under ``folder`` is complete."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("batch_id=")) for f in found)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has completely written ``folder``."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` run over ``inputs``; a rerun over the same
     inputs reuses (and replaces) it."""

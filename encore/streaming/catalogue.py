@@ -21,7 +21,7 @@ from encore.operators import cleaning
 from encore.plans.catalogue import CLEAN_ARTISTS_SQL, CLEAN_SONGS_SQL, artist_rows_sql, song_rows_sql
 from encore.operators.dedup import keep_first
 from encore.sources import broker, tables
-from encore.sources.workspace import job_dir
+from encore.sources.workspace import finished_batches, is_written, job_dir
 from encore.streaming.ingest import _json_int
 from encore.streaming.sources import log_stream, run_to_end
 
@@ -88,25 +88,14 @@ class SnapshotStore:
         return f"{self.root}/_checkpoint"
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        try:
-            snaps = spark.read.parquet(f"{self.root}/snapshots")
-        except Exception:  # no micro-batch has produced a snapshot yet
-            return spark.read.parquet(self.base)
-        last = snaps.agg(F.max("batch_id")).first()[0]
-        return spark.read.parquet(self.path(last))
+        done = finished_batches(spark, f"{self.root}/snapshots")
+        return spark.read.parquet(self.path(done[-1]) if done else self.base)
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, spec: CatalogueSpec) -> None:
     spark = batch.sparkSession
-    previous = store.base
-    try:
-        snaps = spark.read.parquet(f"{store.root}/snapshots").where(F.col("batch_id") < batch_id)
-        last = snaps.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            previous = store.path(last)
-    except Exception:  # first batch: start from the cleaned feed
-        pass
-    current = spark.read.parquet(previous)
+    earlier = [b for b in finished_batches(spark, f"{store.root}/snapshots") if b < batch_id]
+    current = spark.read.parquet(store.path(earlier[-1]) if earlier else store.base)
     merged = newest(current.unionByName(update_candidates(batch, spec)), spec)
     merged.write.mode("overwrite").parquet(store.path(batch_id))
 
@@ -114,7 +103,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, spec: Ca
 def run_upsert(spark: SparkSession, feed_clean: DataFrame, log_source: str, root: str, spec: CatalogueSpec,
                max_files_per_trigger: int | None = None) -> DataFrame:
     store = SnapshotStore(root)
-    if not _exists(spark, store.base):
+    if not is_written(spark, store.base):
         base_candidates(feed_clean, spec).write.mode("overwrite").parquet(store.base)
     query = (log_stream(spark, log_source, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, bid: upsert_batch(df, bid, store, spec))
@@ -124,14 +113,6 @@ def run_upsert(spark: SparkSession, feed_clean: DataFrame, log_source: str, root
     return store.latest(spark).select(*spec.columns)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # the path does not exist yet
-        return False
-
-
 def stream_song_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song catalogue after applying streamed song metadata updates."""
     feed = cleaning.clean_songs(tables.load(spark, data_dir, tables.SONG_FEED))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dedup import keep_first
 from encore.sources import broker, tables
-from encore.sources.workspace import job_dir
+from encore.sources.workspace import finished_batches, job_dir
 from encore.streaming.sources import log_stream, run_to_end
 
 REJECT_COLUMNS = ("kafka_partition", "kafka_offset", "payload", "reason")
@@ -42,11 +42,10 @@ class IngestOutputs:
 
 
 def _existing_ids(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        prior = spark.read.parquet(path)
-    except Exception:  # no batch has been written yet
+    earlier = [b for b in finished_batches(spark, path) if b != batch_id]
+    if not earlier:
         return None
-    return prior.where(F.col("batch_id") != batch_id).select("event_id")
+    return spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={b}" for b in earlier]).select("event_id")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: IngestOutputs) -> None:

@@ -23,18 +23,19 @@ from encore.sources.workspace import job_dir
 from encore.streaming.sources import StreamPaths, listen_stream, run_to_end
 
 WATERMARK = "1 hour"
-DEDUP_HORIZON = "1 hour"
 LISTEN_COLUMNS = ("event_id", "event_ts", "user_id", "song_id", "action", "device", "ms_played", "received_ts")
 
 
-def dedup_stream(stream: DataFrame, horizon: str = DEDUP_HORIZON, time_col: str = "received_ts") -> DataFrame:
-    """Drop redelivered copies: one row per event id. Copies agree on every
-    column, so keying on (event_id, time_col) with a watermark on ``time_col``
-    is exact and lets state expire."""
+def dedup_stream(stream: DataFrame, horizon: str | None = None, time_col: str = "event_ts") -> DataFrame:
+    """Drop redelivered copies: one row per event id, however late the first
+    one arrives. The state then holds every id. Jobs that ignore late events anyway pass
+    their ``horizon``: copies agree on ``time_col``, so its watermark lets state expire."""
+    if horizon is None:
+        return stream.dropDuplicates(["event_id"])
     return stream.withWatermark(time_col, horizon).dropDuplicates(["event_id", time_col])
 
 
-def standardize_stream(stream: DataFrame, time_col: str = "received_ts", horizon: str = DEDUP_HORIZON) -> DataFrame:
+def standardize_stream(stream: DataFrame, time_col: str = "event_ts", horizon: str | None = None) -> DataFrame:
     """Streaming form of the clean listens. Jobs that watermark event time
     pass ``time_col="event_ts"`` (after dropping NULL times) so that one
     watermark drives every stateful step."""
@@ -179,8 +180,6 @@ def hourly_song_counts(listens: DataFrame) -> DataFrame:
     stays open."""
     clean = listens.withColumn("action", normalized_action("action")).where(
         (F.col("action") == "play") & F.col("event_ts").isNotNull() & F.col("song_id").isNotNull())
-    # Copies are exact (same receive time), so deduplication state can
-    # expire with the receive-time watermark while event time stays unbounded.
     once = dedup_stream(clean)
     return once.groupBy(hour_start("event_ts").alias("hour_start"), "song_id").agg(
         F.count(F.lit(1)).alias("plays"))
