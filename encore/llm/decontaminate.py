@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from encore.llm.scratch import without
 from encore.sources.tables import load
 
 Q = 8
@@ -191,5 +192,4 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the evaluation benchmark."""
-    leaked = find_leaks(docs, load(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    return without(docs, find_leaks(docs, load(spark, data_dir, "benchmark")), "without_leaks")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.scratch import without
 from encore.sources.tables import load
 
 UNDETERMINED = "und"
@@ -131,5 +132,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that have no letters or in which no language stands out."""
-    rejected = identify_languages(docs).where("ambiguous").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without(docs, identify_languages(docs).where("ambiguous"), "with_language")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
-from encore.llm.scratch import Scratch
+from encore.llm.scratch import Scratch, without
 from encore.llm.shingles import WordHasher, shingle_set
 from encore.sources.tables import load
 
@@ -183,5 +183,8 @@ def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies,
     once if it repeats. Documents without an id have no group and all stay."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    kept = without(docs, similar_documents(docs).where("doc_id <> component_id"), "one_of_each_group")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    repeated = Scratch(spark, "one_of_each_group").save(ids.select("doc_id"), "repeated")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once)

@@ -38,3 +38,11 @@ class Scratch:
         """Remove a table that this object saved and nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among those of ``rejected``.
+    The ids are written first: Spark then plans the join by their measured
+    size, and moves no texts for a set that fits in a broadcast."""
+    ids = Scratch(docs.sparkSession, job).save(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(ids, "doc_id", "left_anti")

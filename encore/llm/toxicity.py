@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.scratch import Scratch
+from encore.llm.scratch import Scratch, without
 from encore.llm.shingles import WordHasher
 from encore.sources.tables import load
 
@@ -162,5 +162,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents predicted to be toxic."""
-    toxic = score_toxicity(docs, load(spark, data_dir, "labels")).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    return without(docs, score_toxicity(docs, load(spark, data_dir, "labels")).where("predicted = 1"), "without_toxic")
