@@ -13,6 +13,7 @@ from encore.plans import (
     recommend,
     retention,
     session_reports,
+    usage,
     warehouse,
 )
 from encore.streaming import catalogue as stream_catalogue
@@ -20,7 +21,7 @@ from encore.streaming import ingest as stream_ingest
 from encore.streaming import listens as stream_listens
 
 MODULES = (catalogue, charts, estimates, ingest, learning, listening, recommend, retention, session_reports,
-           warehouse, stream_catalogue, stream_ingest, stream_listens)
+           usage, warehouse, stream_catalogue, stream_ingest, stream_listens)
 
 
 def _public_jobs() -> dict:

@@ -19,10 +19,13 @@ from encore.functions.timeparts import utc_date, week_start
 LISTEN_COLUMNS = ("event_id", "event_ts", "user_id", "song_id", "action", "device", "ms_played", "received_ts")
 
 
-def standardize_events(events: DataFrame) -> DataFrame:
-    """Normalize ``action``, keep play/pause/skip/like, one row per event_id."""
+def standardize_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Normalize ``action``, keep play/pause/skip/like, one row per event_id.
+
+    With ``columns``, only the event id and those are kept. Copies are then
+    equal rows, which Spark removes in a hash aggregate without sorting."""
     out = events.withColumn("action", normalized_action("action")).where(F.col("action").isin(*ACTIONS))
-    return out.dropDuplicates(["event_id"])
+    return out.select("event_id", *columns).distinct() if columns else out.dropDuplicates(["event_id"])
 
 
 def played_ms(col: str = "ms_played") -> Column:

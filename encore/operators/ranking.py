@@ -47,16 +47,20 @@ def exact_median(df: DataFrame, group_col: str, value_col: str, out: str = "medi
     """The exact median of ``value_col`` per group (the mean of the two
     middle values for an even count), without holding a group in one task.
 
-    Values are numbered globally in (group, value) order; subtracting the
-    count of rows in earlier groups gives each value's rank in its group,
-    and only the one or two middle ranks are kept. Group sizes are ordered
-    in one task, so this suits a modest number of groups (days, hours)."""
-    numbered = global_row_number(df.select(group_col, value_col), [F.asc(group_col), F.asc(value_col)], "__pos")
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per group: small enough to order in a single task.
-    sizes = sizes.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    ranked = numbered.join(sizes, group_col).withColumn("__rank", F.col("__pos") - F.col("__before"))
-    middle = ranked.where(
-        (F.col("__rank") == F.floor((F.col("__n") + 1) / 2)) | (F.col("__rank") == F.ceil((F.col("__n") + 1) / 2)))
-    return middle.groupBy(group_col).agg(F.avg(value_col).alias(out))
+    Equal values are counted first, so a value that most rows share is one
+    row of the global sort. Only the sorted partitions in which a group's
+    middle lies are then searched. NULLs don't count; a group without values
+    has no row."""
+    key = [group_col, "__pid"]
+    values = (df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(F.count("*").alias("__n"))
+              .orderBy(group_col, value_col).checkpoint().withColumn("__pid", F.spark_partition_id()))
+    group = Window.partitionBy(group_col)
+    parts = values.groupBy(*key).agg(F.sum("__n").alias("__here"))
+    parts = parts.select(*key, "__here", F.sum("__here").over(group).alias("__all"),
+                         (F.sum("__here").over(group.orderBy("__pid")) - F.col("__here")).alias("__before"))
+    parts = parts.select(*key, "__here", "__before", F.expr("(__all + 1) div 2").alias("__low"), F.expr("__all div 2 + 1").alias("__high"))
+    parts = parts.where("__before < __high and __before + __here >= __low")
+    upto = F.col("__before") + F.sum("__n").over(Window.partitionBy(*key).orderBy(value_col))
+    ranked = values.join(parts, key).withColumn("__upto", upto)
+    at = lambda rank: F.max(F.when((F.col(rank) <= F.col("__upto")) & (F.col(rank) > F.col("__upto") - F.col("__n")), F.col(value_col)))
+    return ranked.groupBy(group_col).agg(((at("__low") + at("__high")) / 2).alias(out))

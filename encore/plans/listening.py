@@ -25,8 +25,9 @@ def raw_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load(spark, data_dir, tables.LISTEN_EVENTS)
 
 
-def clean_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.standardize_events(raw_listens(spark, data_dir))
+def clean_listens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per known event, with all columns or the event id and ``columns``."""
+    return activity.standardize_events(raw_listens(spark, data_dir), *columns)
 
 
 def session_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,24 +91,24 @@ def enrich_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user action counts, skip and like rates and time listened."""
-    g = activity.engagement(clean_listens(spark, data_dir), "user_id")
+    g = activity.engagement(clean_listens(spark, data_dir, "user_id", "action", "ms_played"), "user_id")
     return g.select("user_id", "plays", "skips", "likes", "pauses", "skip_rate", "like_rate", "listened_ms")
 
 
 def engagement_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-song action counts, distinct listeners, skip and like rates."""
-    g = activity.engagement(clean_listens(spark, data_dir), "song_id", listeners=True)
+    g = activity.engagement(clean_listens(spark, data_dir, "user_id", "song_id", "action", "ms_played"), "song_id", listeners=True)
     return g.select("song_id", "plays", "skips", "likes", "pauses", "listeners", "skip_rate", "like_rate")
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct listeners per UTC day and action."""
-    return activity.period_activity(clean_listens(spark, data_dir), "day")
+    return activity.period_activity(clean_listens(spark, data_dir, "event_ts", "user_id", "action"), "day")
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct listeners per Monday-starting week and action."""
-    return activity.period_activity(clean_listens(spark, data_dir), "week")
+    return activity.period_activity(clean_listens(spark, data_dir, "event_ts", "user_id", "action"), "week")
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

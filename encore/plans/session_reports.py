@@ -128,6 +128,18 @@ def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"))
 
 
+def device_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners who change device within a session, and how often. Events
+    without a device are passed over."""
+    listens = labelled_listens(spark, data_dir)
+    sessions_of = listens.groupBy("user_id").agg(F.count_distinct("session_start").alias("sessions"))
+    used = listens.where(F.col("device").isNotNull()).select("user_id", "session_start", "event_ts", "event_id", "device")
+    switches = next_in_sequence(number_events(used)).where("session_start = prev_session_start and device <> prev_device")
+    per_user = switches.groupBy("user_id").agg(
+        F.count_distinct("session_start").alias("switching_sessions"), F.count("*").alias("switches"))
+    return per_user.join(sessions_of, "user_id").select("user_id", "sessions", "switching_sessions", "switches")
+
+
 # Session length bands by event count: (upper bound inclusive, label).
 SESSION_LENGTH_BANDS = ((1, "1"), (5, "2-5"), (20, "6-20"))
 SESSION_LENGTH_ABOVE = "21+"
@@ -191,6 +203,16 @@ p AS (SELECT lag(song_id) OVER (PARTITION BY user_id, session_start ORDER BY eve
 SELECT from_song, to_song, count(*) AS transitions FROM p WHERE from_song IS NOT NULL GROUP BY ALL
 """
 
+DEVICE_SWITCHING_SQL = f"""
+WITH e AS ({SESSION_EVENTS_SQL}),
+d AS (SELECT user_id, session_start,
+             device <> lag(device) OVER (PARTITION BY user_id, session_start ORDER BY event_ts, event_id) AS switched
+      FROM e WHERE device IS NOT NULL),
+s AS (SELECT user_id, count(DISTINCT session_start) AS sessions FROM e GROUP BY ALL)
+SELECT user_id, any_value(sessions) AS sessions, count(DISTINCT session_start) AS switching_sessions, count(*) AS switches
+FROM d JOIN s USING (user_id) WHERE switched GROUP BY user_id
+"""
+
 SESSION_LENGTH_DISTRIBUTION_SQL = f"""
 WITH s AS ({SESSIONIZE_LISTENS_SQL}),
 b AS (SELECT CAST(session_start AS DATE) AS session_date,

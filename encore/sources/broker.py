@@ -53,8 +53,9 @@ def parse_payload(col: str = "payload") -> Column:
 
 
 def _quoted(field: str, payload: str = "payload") -> Column:
-    """True when ``field`` holds a JSON string (rather than a number)."""
-    return F.col(payload).rlike(r'"' + field + r'"\s*:\s*"')
+    """True when the object's own ``field`` holds a JSON string (rather than a number)."""
+    value = F.try_variant_get(F.try_parse_json(F.col(payload)), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def json_integer(fields: Column, name: str, payload: str = "payload") -> Column:

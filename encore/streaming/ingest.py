@@ -1,9 +1,10 @@
 """Streaming ingest of the user_activity topic with a quarantine.
 
 Each micro-batch is parsed and validated with Spark expressions. Valid
-events are deduplicated by event id (within the batch the record with the
-smallest partition and offset wins; across batches the first batch to
-deliver an id wins), and appended to the event folder; invalid records go
+events are appended to the event folder with their place in the broker log,
+once per event id and batch; readers take the record with the smallest
+partition and offset, whichever batch brought it. So a batch costs the same
+however much was ingested before it. Invalid records go
 to the quarantine with their reason. Both outputs are written into folders
 named by batch id with overwrite, so a batch replayed after a failure
 replaces its own output instead of duplicating it.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dedup import keep_first
 from encore.sources import broker, tables
-from encore.sources.workspace import finished_batches, job_dir
+from encore.sources.workspace import job_dir
 from encore.streaming.sources import log_stream, run_to_end
 
 REJECT_COLUMNS = ("kafka_partition", "kafka_offset", "payload", "reason")
@@ -41,15 +42,7 @@ class IngestOutputs:
         return f"{self.root}/_checkpoint"
 
 
-def _existing_ids(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    earlier = [b for b in finished_batches(spark, path) if b != batch_id]
-    if not earlier:
-        return None
-    return spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={b}" for b in earlier]).select("event_id")
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, out: IngestOutputs) -> None:
-    spark = batch.sparkSession
     checked = broker.validate_activity(broker.activity_records(batch)).cache()
     try:
         rejects = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
@@ -58,11 +51,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: IngestOutputs) -> None:
         valid = checked.where(F.col("reason").isNull()).select(
             *broker.EVENT_COLUMNS, "kafka_partition", "kafka_offset")
         first = keep_first(valid, ["event_id"], order_by=["kafka_partition", "kafka_offset"])
-        seen = _existing_ids(spark, out.events_path, batch_id)
-        if seen is not None:
-            first = first.join(seen, "event_id", "left_anti")
-        first.select(*broker.EVENT_COLUMNS).write.mode("overwrite").parquet(
-            f"{out.events_path}/batch_id={batch_id}")
+        first.write.mode("overwrite").parquet(f"{out.events_path}/batch_id={batch_id}")
     finally:
         checked.unpersist()
 
@@ -86,7 +75,8 @@ class IngestResult:
 def read_outputs(spark: SparkSession, out: IngestOutputs) -> IngestResult:
     events = spark.read.schema(
         "event_id bigint, event_ts timestamp, user_id bigint, song_id bigint, action string, device string, "
-        "ms_played bigint, batch_id int").parquet(out.events_path)
+        "ms_played bigint, kafka_partition int, kafka_offset bigint").parquet(out.events_path)
+    events = keep_first(events, ["event_id"], order_by=["kafka_partition", "kafka_offset"])
     rejects = spark.read.schema(
         "kafka_partition int, kafka_offset bigint, payload string, reason string, batch_id int"
     ).parquet(out.rejects_path)

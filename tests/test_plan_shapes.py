@@ -10,7 +10,7 @@ from encore.plans import catalogue, charts, listening, session_reports
 
 
 def _executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -34,10 +34,10 @@ def test_top_k_limits_groups_before_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_scan_reads_only_needed_columns(spark):
+def test_activity_reads_only_needed_columns_and_sorts_nothing(spark):
     import re
 
-    df = listening.daily_activity(spark, scale_dir("sf0.01"))
-    _executed_plan(df)
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", df._jdf.queryExecution().executedPlan().toString())
+    final = _executed_plan(listening.daily_activity(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    assert "SortAggregate" not in final
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", final)
     assert schemas == ["struct<event_id:bigint,event_ts:timestamp,user_id:bigint,action:string>"]

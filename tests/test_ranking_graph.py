@@ -51,3 +51,13 @@ def test_exact_median_matches_numpy(spark):
     got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
     for g in ("hot", "even", "one", "ties"):
         assert abs(got[g] - float(np.median([v for k, v in rows if k == g]))) < 1e-12
+
+
+def test_exact_median_counts_ties_before_sorting(spark):
+    from encore.operators.ranking import exact_median
+
+    df = spark.range(20_000).selectExpr("id % 2 as g", "if(id % 20 < 18, 0.0, id) as v")
+    medians = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    assert medians == {0: 0.0, 1: 0.0}
+    odd = spark.createDataFrame([(1, 4.0), (1, None), (1, 8.0), (2, None), (3, 7.0)], "g int, v double")
+    assert {r["g"]: r["median"] for r in exact_median(odd, "g", "v").collect()} == {1: 6.0, 3: 7.0}

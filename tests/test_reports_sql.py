@@ -4,7 +4,7 @@ DuckDB statements of their results."""
 import pytest
 
 from conftest import assert_same, scale_dir
-from encore.plans import charts, recommend, retention, session_reports, warehouse
+from encore.plans import charts, recommend, retention, session_reports, usage, warehouse
 
 CASES = [
     (charts.top_songs_daily, charts.TOP_SONGS_DAILY_SQL),
@@ -35,6 +35,10 @@ CASES = [
     (recommend.similar_listeners, recommend.SIMILAR_LISTENERS_EXACT_SQL),
     (warehouse.star_schema_listens, warehouse.STAR_SCHEMA_LISTENS_SQL),
     (charts.artist_weekly_momentum, charts.ARTIST_WEEKLY_MOMENTUM_SQL),
+    (session_reports.device_switching, session_reports.DEVICE_SWITCHING_SQL),
+    (usage.replay_rate, usage.REPLAY_RATE_SQL),
+    (usage.royalty_shares, usage.ROYALTY_SHARES_SQL),
+    (usage.listening_cube, usage.LISTENING_CUBE_SQL),
     (session_reports.session_length_distribution, session_reports.SESSION_LENGTH_DISTRIBUTION_SQL),
 ]
 

@@ -171,6 +171,25 @@ def test_activity_ingest_quarantine_and_restart(spark):
                        (1, 4, "bad_value"), (1, 5, "bad_value"), (1, 6, "bad_value"), (1, 7, "missing_field")]
 
 
+def test_ingest_keeps_smallest_broker_position_of_any_batch(spark):
+    src, outputs = _scratch(), ingest.IngestOutputs(_scratch())
+    event = {"event_id": 1, "user_id": 5, "song_id": 9, "action": "play", "event_ts": "2024-04-01T00:00:01Z"}
+    for name, part, device in (("one", 4, "ios"), ("two", 2, "web"), ("three", 3, "car")):
+        _write_log(src, name, [_activity(part, 7, json.dumps({**event, "device": device}))])
+        run_to_end(ingest.start_activity_ingest(spark, src, outputs))
+    assert [(r.event_id, r.device) for r in ingest.read_outputs(spark, outputs).events.collect()] == [(1, "web")]
+
+
+def test_nested_fields_do_not_count(spark):
+    src, outputs = _scratch(), ingest.IngestOutputs(_scratch())
+    event = {"client": {"event_ts": "local"}, "event_id": 1, "user_id": 5, "song_id": 9, "action": "play", "event_ts": 1711929600000}
+    _write_log(src, "one", [_activity(0, 0, json.dumps(event))])
+    run_to_end(ingest.start_activity_ingest(spark, src, outputs))
+    result = ingest.read_outputs(spark, outputs)
+    assert result.rejects.count() == 0
+    assert [r.event_ts for r in result.events.collect()] == [datetime(2024, 4, 1)]
+
+
 def test_catalogue_upsert_keeps_newest(spark):
     src, out = _scratch(), _scratch()
     feed = spark.createDataFrame(
