@@ -89,3 +89,16 @@ def test_leaks_survive_small_changes(spark):
     assert rows[0][1][exact.start:exact.end] == items[0] and exact.edits == 0
     assert find_leaks(docs(spark, rows), benchmark.limit(0)).collect() == []
     assert find_leaks(docs(spark, []), benchmark).collect() == []
+
+
+def test_corpus_keeps_one_of_each_group_and_rows_without_id(spark):
+    from encore.llm.ngram_join import one_of_each_group
+
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(3, text, "a"), (5, text + " more", "b"), (7, "another text of its own", "c"), (7, "another text of its own", "c"),
+            (None, text, "d"), (None, None, "e"), (9, None, "f"), (10, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    kept = one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.component_id) for r in kept.collect()) == [(0, "d"), (0, "e"), (3, "a"), (7, "c"), (9, "f"), (10, "g")]
+    assert one_of_each_group(spark, docs.limit(0), "").count() == 0
