@@ -3,7 +3,7 @@
 One model is learned from texts marked toxic and one from ordinary texts. As
 in Kneser-Ney smoothing, an expression counts once for each different word it
 follows, a fixed discount is taken off, and what that frees goes to a
-distribution shared by both classes. So expressions that are rare, or repeated only
+distribution shared by both classes, which all documents enter, marked or not. So expressions that are rare, or repeated only
 by copies of a text, say nothing about either class.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.scratch import Scratch, without
+from encore.llm.scratch import without
 from encore.llm.shingles import WordHasher
 from encore.sources.tables import load
 
@@ -28,6 +28,10 @@ TELLING = 3
 TOXIC = 0.7
 #: Bins of the score's calibration.
 BINS = 400
+#: Labels to learn from, about. Of more, an even sample by id is taken, so that they always fit in a broadcast.
+LABELS = 1_000_000
+#: Besides 0 and 1: texts without a label.
+UNMARKED = 2
 
 _WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
@@ -36,24 +40,24 @@ def _slots(hasher: WordHasher, text: str | None) -> np.ndarray:
     return (hasher.words(text, _WORD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _counts(labelled: DataFrame) -> pa.Table:
+def _counts(texts: DataFrame) -> pa.Table:
     """Per slot and class: how often it occurs, and a bit for each of 64 groups of preceding words."""
     def count(batches):
         hasher = WordHasher()
-        seen = np.zeros((2, 1 << SLOT_BITS), np.int64)
-        after = np.zeros((2, 1 << SLOT_BITS), np.uint64)
+        seen = np.zeros((3, 1 << SLOT_BITS), np.int64)
+        after = np.zeros((3, 1 << SLOT_BITS), np.uint64)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
                 slots = _slots(hasher, text.as_py())
                 np.add.at(seen[toxic], slots, 1)
                 before = np.concatenate(([0], slots[:-1])) & 63
                 np.bitwise_or.at(after[toxic], slots, np.uint64(1) << before[:len(slots)].astype(np.uint64))
-        for toxic in (0, 1):
+        for toxic in (0, 1, UNMARKED):
             slot = np.flatnonzero(seen[toxic])
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), toxic, np.int32)), pa.array(slot), pa.array(seen[toxic][slot]),
                                               pa.array(after[toxic][slot].view(np.int64))], ["toxic", "slot", "n", "after"])
 
-    return (labelled.mapInArrow(count, "toxic int, slot long, n long, after long").groupBy("toxic", "slot")
+    return (texts.mapInArrow(count, "toxic int, slot long, n long, after long").groupBy("toxic", "slot")
             .agg(F.sum("n").alias("n"), F.bit_or("after").alias("after")).toArrow())
 
 
@@ -65,12 +69,12 @@ def _different(bits: np.ndarray) -> np.ndarray:
 def log_ratios(counts: pa.Table) -> np.ndarray:
     """Per slot, the log-likelihood under the toxic model less that under the ordinary one."""
     toxic, slot = counts["toxic"].to_numpy(), counts["slot"].to_numpy()
-    seen, after = np.zeros((2, 1 << SLOT_BITS)), np.zeros((2, 1 << SLOT_BITS), np.uint64)
+    seen, after = np.zeros((3, 1 << SLOT_BITS)), np.zeros((3, 1 << SLOT_BITS), np.uint64)
     seen[toxic, slot], after[toxic, slot] = counts["n"].to_numpy(), counts["after"].to_numpy().view(np.uint64)
-    different = _different(after)
+    different = _different(after[:2])
     # 64 groups can't tell more than about 100 preceding words apart; such expressions count as often as they occur.
-    followed = np.where(different < 100, np.minimum(different, seen), seen)
-    shared = _different(after[0] | after[1]) + 0.5
+    followed = np.where(different < 100, np.minimum(different, seen[:2]), seen[:2])
+    shared = _different(np.bitwise_or.reduce(after)) + 0.5
     shared /= shared.sum()
     total = followed.sum(1, keepdims=True) + 1
     freed = (np.minimum(followed, DISCOUNT).sum(1, keepdims=True) + 1) / total
@@ -108,20 +112,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Score every document of ``docs`` from 0 to 1, learning from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Documents whose id, as text, has the CRC-32 remainder ``held`` by ``folds`` are held
-    out: their labels are not used. All other labelled documents are learned
-    from; labels other than 0 and 1 are ignored. Only texts enter a score.
+    out: their labels are not used. The others are learned from, up to about
+    ``LABELS`` of them; labels other than 0 and 1 are ignored. An id with both labels counts
+    as toxic. Counts shared by the classes cover all texts. Only texts enter a score.
 
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a
     score of ``TOXIC``), one row per row of ``docs``. Null and empty texts have
     the score of a text without evidence. If one class has no examples, all
     documents score as the other; without any examples, as ordinary. Other columns are ignored.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "score_toxicity")
+    spark = docs.sparkSession
     out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == held, F.lit(False))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(~out)
-    labelled = scratch.save(rows.where("text is not null").where(~out).join(marked, "doc_id").select("toxic", "text"), "labelled")
-    held_ratios = spark.sparkContext.broadcast(log_ratios(_counts(labelled)))
+    marked = labels.where("toxic in (0, 1) and doc_id is not null").where(~out).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    shares = max(1, -(-marked.count() // LABELS))
+    marked = F.broadcast(marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == 0))
+    texts = rows.where("text is not null")
+    every = texts.join(marked, "doc_id", "left").select(F.coalesce("toxic", F.lit(UNMARKED)).alias("toxic"), "text")
+    labelled = texts.join(marked, "doc_id").select("toxic", "text")
+    held_ratios = spark.sparkContext.broadcast(log_ratios(_counts(every)))
 
     def bins(batches):
         hasher, found = WordHasher(), np.zeros((2, BINS), np.int64)
