@@ -165,10 +165,14 @@ def song_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each song was first played and its first seven days."""
     plays = _plays(spark, data_dir).where(F.col("event_ts").isNotNull() & F.col("song_id").isNotNull())
     first = plays.groupBy("song_id").agg(F.min("event_ts").alias("first_play_ts"))
-    j = plays.join(first, "song_id").where(
+    week = plays.join(first, "song_id").where(
         F.col("event_ts") < F.col("first_play_ts") + F.expr("INTERVAL 7 DAYS"))
-    return j.groupBy("song_id", "first_play_ts").agg(
-        F.count(F.lit(1)).alias("first_week_plays"), F.count_distinct("user_id").alias("first_week_listeners"))
+    # Grouped by song and listener first: an exchange on both after the join
+    # lets adaptive execution split a hot song's partition.
+    per_user = (week.repartition("song_id", "user_id").groupBy("song_id", "first_play_ts", "user_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return per_user.groupBy("song_id", "first_play_ts").agg(
+        F.sum("n").alias("first_week_plays"), F.count("user_id").alias("first_week_listeners"))
 
 
 def user_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:

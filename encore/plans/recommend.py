@@ -5,7 +5,7 @@ centrality.
 None of these forms all pairs of a group. Unheard popular songs come from
 each listener's own short prefix of the global popularity order; co-listened
 pairs are counted only among songs that can still reach the top list;
-similar listeners are found by MinHash banding; centrality is an iterative
+similar listeners are found by their rarest songs; centrality is an iterative
 join over the transition edges.
 """
 
@@ -108,31 +108,30 @@ def co_listened_song_pairs(spark: SparkSession, data_dir: str, top: int = 100, p
     return counts.orderBy(F.desc("common_listeners"), F.asc("song_a"), F.asc("song_b")).limit(top)
 
 
-# MinHash banding: BANDS bands of ROWS hashes each. A pair with Jaccard 0.6
-# shares at least one band with probability 1 - (1 - 0.6**3)**25 > 0.997.
-MINHASH_ROWS = 3
-MINHASH_BANDS = 25
+def similar_listener_pairs(user_songs: DataFrame, threshold: float = 0.6, min_songs: int = 5) -> DataFrame:
+    """All pairs of users whose song sets have Jaccard similarity >= ``threshold``,
+    with their exact similarity.
 
-
-def similar_listener_pairs(user_songs: DataFrame, threshold: float = 0.6, min_songs: int = 5,
-                           rows: int = MINHASH_ROWS, bands: int = MINHASH_BANDS, seed: int = 17) -> DataFrame:
-    """Pairs of users whose song sets have Jaccard similarity >= ``threshold``,
-    with their exact similarity. Candidates come from MinHash bands; every
-    candidate is verified exactly."""
+    With every set ordered from the rarest song to the most played one, two
+    such sets share a song within their first n - ceil(threshold * n) + 1
+    songs. Popular songs are therefore rarely join keys. At the first shared
+    song, what remains of both sets must still suffice for the threshold."""
     sizes = user_songs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     eligible = sizes.where(F.col("n") >= min_songs)
     sets = user_songs.join(eligible.select("user_id"), "user_id", "left_semi")
-    n_hashes = rows * bands
-    mins = sets.groupBy("user_id").agg(*[
-        F.min(F.xxhash64(F.col("song_id"), F.lit(seed + i))).alias(f"h{i}") for i in range(n_hashes)])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("sig"))
-        for b in range(bands)])
-    banded = mins.select("user_id", F.explode(band_keys).alias("bk")).select("user_id", "bk.band", "bk.sig")
-    left = banded.select(F.col("user_id").alias("user_a"), "band", "sig")
-    right = banded.select(F.col("user_id").alias("user_b"), "band", "sig")
-    cand = left.join(right, ["band", "sig"]).where(F.col("user_a") < F.col("user_b")).select(
-        "user_a", "user_b").distinct()
+    listeners = sets.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"))
+    ordered = sets.join(listeners, "song_id").groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("listeners", "song_id"))).alias("songs"))
+    n = F.size("songs")
+    # The small allowance keeps a product such as 0.6 * 5 from rounding up past a whole number.
+    prefix = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
+    keys = (ordered.select("user_id", n.alias("n"), F.posexplode(F.slice("songs", F.lit(1), prefix)).alias("pos", "song"))
+            .select("user_id", "n", (F.col("n") - F.col("pos")).alias("rest"), F.col("song.song_id").alias("song_id")))
+    left, right = (keys.select("song_id", *[F.col(c).alias(f"{c}_{x}") for c in ("user_id", "n", "rest")]) for x in "ab")
+    shared_needed = (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9
+    cand = (left.join(right, "song_id")
+            .where((F.col("user_id_a") < F.col("user_id_b")) & (F.least("rest_a", "rest_b") >= shared_needed))
+            .select(F.col("user_id_a").alias("user_a"), F.col("user_id_b").alias("user_b")).distinct())
 
     sa = sets.select(F.col("user_id").alias("user_a"), "song_id")
     sb = sets.select(F.col("user_id").alias("user_b"), "song_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.sources.broker import LOG_SCHEMA
@@ -49,6 +50,22 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return read_stream(spark, path, LOG_SCHEMA, max_files_per_trigger)
 
 
+def broker_columns(records: DataFrame) -> DataFrame:
+    """Records as a broker connector delivers them (``topic``, ``partition``,
+    ``offset``, ``timestamp`` and binary ``key`` and ``value``), in the
+    columns of the landed log. Keys and values are UTF-8 text."""
+    return records.select(
+        "topic", F.col("partition").cast("int").alias("kafka_partition"),
+        F.col("offset").cast("bigint").alias("kafka_offset"), F.col("timestamp").alias("broker_ts"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("payload"))
+
+
+def broker_stream(spark: SparkSession, options: dict[str, str], source_format: str = "kafka") -> DataFrame:
+    """The live log from a broker. ``options`` go to the connector as they are,
+    such as ``kafka.bootstrap.servers`` and ``subscribe``."""
+    return broker_columns(spark.readStream.format(source_format).options(**options).load())
+
+
 @dataclass
 class StreamPaths:
     """Where a streaming job writes: its sink and its checkpoint."""

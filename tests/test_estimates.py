@@ -139,5 +139,5 @@ def test_similar_listener_pairs_recall(spark):
     got = {(r["user_a"], r["user_b"]): r["jaccard"] for r in similar_listener_pairs(df).collect()}
     assert all(v >= 0.6 for v in got.values())
     assert all(abs(got[k] - exact[k]) < 1e-12 for k in got)
-    assert len(set(got) & set(exact)) >= 0.9 * len(exact)
+    assert set(got) == set(exact)
     assert len(exact) > 50

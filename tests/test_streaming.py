@@ -220,3 +220,15 @@ def test_catalogue_upsert_keeps_newest(spark):
     rows = {r["song_id"]: (r["song_title"], r["version"]) for r in second.collect()}
     assert rows == {1: ("Renamed", 2), 2: ("Second Song", 1), 3: ("New Song", 1)}
     assert first.count() == 3
+
+
+def test_broker_records_get_the_columns_of_the_landed_log(spark):
+    from encore.sources.broker import LOG_SCHEMA
+    from encore.streaming.sources import broker_columns
+
+    records = spark.sql("select binary('7') key, binary('{}') value, 'user_activity' topic, 3 partition, 9L offset, "
+                        "timestamp'2024-04-01 00:00:00' timestamp, 0 timestampType union all "
+                        "select null, null, 'user_activity', 3, 10L, timestamp'2024-04-01 00:00:01', 0")
+    log = broker_columns(records)
+    assert [(f.name, f.dataType) for f in log.schema] == [(f.name, f.dataType) for f in LOG_SCHEMA]
+    assert [(r.msg_key, r.payload, r.kafka_offset) for r in log.orderBy("kafka_offset").collect()] == [("7", "{}", 9), (None, None, 10)]
