@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.scratch import without
+from encore.llm.scratch import Scratch, without
 from encore.llm.shingles import WordHasher
 from encore.sources.tables import load
 
@@ -40,8 +40,14 @@ def _slots(hasher: WordHasher, text: str | None) -> np.ndarray:
     return (hasher.words(text, _WORD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _counts(texts: DataFrame) -> pa.Table:
-    """Per slot and class: how often it occurs, and a bit for each of 64 groups of preceding words."""
+def _different(bits: Column) -> Column:
+    """How many different words set these bits, by linear counting."""
+    return -64 * F.log1p(-F.least(F.bit_count(bits), F.lit(63.5)) / 64)
+
+
+def _counts(texts: DataFrame) -> DataFrame:
+    """Per slot, the counts of the ordinary and the toxic model and the shared one. Each is the number
+    of different words that the slot's expressions follow; a task notes these as a bit for each of 64 groups of words."""
     def count(batches):
         hasher = WordHasher()
         seen = np.zeros((3, 1 << SLOT_BITS), np.int64)
@@ -57,29 +63,29 @@ def _counts(texts: DataFrame) -> pa.Table:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), toxic, np.int32)), pa.array(slot), pa.array(seen[toxic][slot]),
                                               pa.array(after[toxic][slot].view(np.int64))], ["toxic", "slot", "n", "after"])
 
-    return (texts.mapInArrow(count, "toxic int, slot long, n long, after long").groupBy("toxic", "slot")
-            .agg(F.sum("n").alias("n"), F.bit_or("after").alias("after")).toArrow())
-
-
-def _different(bits: np.ndarray) -> np.ndarray:
-    """How many different words set these bits, by linear counting."""
-    return -64 * np.log1p(-np.minimum(np.bitwise_count(bits), 63.5) / 64)
+    of = lambda toxic, value: F.when(F.col("toxic") == toxic, F.col(value)).otherwise(0)
+    sums = texts.mapInArrow(count, "toxic int, slot long, n long, after long").groupBy("slot").agg(
+        *[F.sum(of(c, "n")).alias(f"n_{c}") for c in (0, 1)], *[F.bit_or(of(c, "after")).alias(f"after_{c}") for c in (0, 1)],
+        F.bit_or("after").alias("after"))
+    # 64 groups can't tell more than about 100 preceding words apart; such expressions count as often as they occur.
+    followed = lambda c: F.when(_different(f"after_{c}") < 100, F.least(_different(f"after_{c}"), f"n_{c}")).otherwise(F.col(f"n_{c}"))
+    return sums.select("slot", followed(0).alias("ordinary"), followed(1).alias("toxic"), (_different("after") + 0.5).alias("shared"))
 
 
-def log_ratios(counts: pa.Table) -> np.ndarray:
+def log_ratios(counts: DataFrame) -> np.ndarray:
     """Per slot, the log-likelihood under the toxic model less that under the ordinary one."""
-    toxic, slot = counts["toxic"].to_numpy(), counts["slot"].to_numpy()
-    seen, after = np.zeros((3, 1 << SLOT_BITS)), np.zeros((3, 1 << SLOT_BITS), np.uint64)
-    seen[toxic, slot], after[toxic, slot] = counts["n"].to_numpy(), counts["after"].to_numpy().view(np.uint64)
-    different = _different(after[:2])
-    # 64 groups can't tell more than about 100 preceding words apart; such expressions count as often as they occur.
-    followed = np.where(different < 100, np.minimum(different, seen[:2]), seen[:2])
-    shared = _different(np.bitwise_or.reduce(after)) + 0.5
-    shared /= shared.sum()
-    total = followed.sum(1, keepdims=True) + 1
-    freed = (np.minimum(followed, DISCOUNT).sum(1, keepdims=True) + 1) / total
-    ordinary, toxic_model = np.log(np.maximum(followed - DISCOUNT, 0) / total + freed * shared)
-    return (toxic_model - ordinary).astype(np.float32)
+    classes = ("ordinary", "toxic")
+    sums = counts.agg(F.count("*").alias("slots"), F.sum("shared").alias("shared"), *[F.sum(c).alias(c) for c in classes],
+                      *[F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"freed_{c}") for c in classes]).first()
+    shared = (sums["shared"] or 0) + 0.5 * ((1 << SLOT_BITS) - sums["slots"])
+    total = {c: (sums[c] or 0) + 1 for c in classes}
+    freed = {c: ((sums[f"freed_{c}"] or 0) + 1) / total[c] for c in classes}
+    ordinary, toxic = (F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[c] + F.col("shared") * (freed[c] / shared)) for c in classes)
+    known = counts.where("ordinary > 0 or toxic > 0").select("slot", (toxic - ordinary).cast("float").alias("ratio")).toArrow()
+    # Where neither class has a count, the shared one cancels out.
+    ratios = np.full(1 << SLOT_BITS, np.log(freed["toxic"] / freed["ordinary"]), np.float32)
+    ratios[known["slot"].to_numpy()] = known["ratio"].to_numpy()
+    return ratios
 
 
 def _evidence(ratios: np.ndarray, slots: np.ndarray) -> float:
@@ -130,7 +136,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     texts = rows.where("text is not null")
     every = texts.join(marked, "doc_id", "left").select(F.coalesce("toxic", F.lit(UNMARKED)).alias("toxic"), "text")
     labelled = texts.join(marked, "doc_id").select("toxic", "text")
-    held_ratios = spark.sparkContext.broadcast(log_ratios(_counts(every)))
+    held_ratios = spark.sparkContext.broadcast(log_ratios(Scratch(spark, "score_toxicity").save(_counts(every), "counts")))
 
     def bins(batches):
         hasher, found = WordHasher(), np.zeros((2, BINS), np.int64)
