@@ -21,18 +21,36 @@ from encore.sources.tables import load
 
 #: Nearest pivots that describe a vector, and how many of them candidates share.
 NEAREST, SHARED = 8, 2
+#: Pivots at least, however close they lie, and vectors looked at for each pivot.
+FEWEST, TRIED = 32, 4
 #: Vectors in a block of an inverted list.
 BLOCK = 1000
 
 
-def _pivots(vectors: DataFrame, total: int) -> np.ndarray:
-    """Reference points: a sample of the vectors that grows with the square
-    root of their number, so that lists grow no faster than that."""
-    wanted = max(32, 2 * math.isqrt(total))
-    picked = vectors.orderBy(F.xxhash64("vector")).limit(wanted).select("vector").toArrow()["vector"].to_pylist()
-    width = max(map(len, picked), default=1)
+def spread_out(points: np.ndarray, wanted: int, closest: float) -> np.ndarray:
+    """Up to ``wanted`` of the unit vectors ``points``, each the one farthest from those before it.
+    Ends when all others have a cosine above ``closest`` with one of them, so that a dense group supplies only a few."""
+    chosen, near = [0], np.full(len(points), -np.inf)
+    while len(chosen) < min(wanted, len(points)):
+        np.maximum(near, points @ points[chosen[-1]], out=near)
+        near[chosen[-1]] = np.inf
+        farthest = int(near.argmin())
+        if near[farthest] > closest and len(chosen) >= FEWEST:
+            break
+        chosen.append(farthest)
+    return points[chosen]
+
+
+def _pivots(vectors: DataFrame, total: int, cosine: float) -> np.ndarray:
+    """Reference points that lie apart from each other, at least twice as far as linked vectors.
+    Their number grows with the square root of the vectors', so that lists grow no faster than that where vectors lie apart."""
+    wanted = max(FEWEST, 2 * math.isqrt(total))
+    picked = vectors.orderBy(F.xxhash64("vector")).limit(TRIED * wanted).select("vector").toArrow()["vector"].to_pylist()
+    if not picked:
+        return np.empty((0, 1))
+    width = max(map(len, picked))
     points = np.array([p + [0.0] * (width - len(p)) for p in picked], float).reshape(-1, width)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
+    return spread_out(points / np.linalg.norm(points, axis=1, keepdims=True), wanted, 1 - 4 * (1 - cosine))
 
 
 def _compare(table: pa.Table, left: np.ndarray, right: np.ndarray, pivot: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +100,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     classes = scratch.save(rows.where(F.coalesce(usable, F.lit(False))).groupBy(same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                            .withColumn("node", F.xxhash64("label", "vector", "id")), "classes")
     total = classes.count()
-    held = spark.sparkContext.broadcast(_pivots(classes, total))
+    held = spark.sparkContext.broadcast(_pivots(classes, total, cosine))
 
     def describe(batches):
         for batch in batches:

@@ -77,6 +77,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _, _ in odd)
 
 
+@pytest.mark.parametrize("size", [1500, 6000])
+def test_links_in_a_large_dense_group_are_found(spark, size):
+    draw = np.random.default_rng(size)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    vectors = unit(draw.normal(size=(size, 64)))
+    group = size // 3
+    vectors[:group] = unit(vectors[0] + 0.07 * unit(draw.normal(size=(group, 64))))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    links = (vectors @ vectors.T >= 0.98).sum() - size
+    assert links > 0.9 * group * (group - 1)
+    assert 0.9 * links <= sum(r.n_links for r in link_vectors(rows).collect()) <= links
+
+
 def test_packing_is_gapless_and_tight(spark):
     draw = random.Random(6)
     rows = [(i, draw.choice([1, 3, 7, 50, 64, 100]) if i % 2 else draw.randint(1, 100)) for i in range(3000)]
