@@ -3,8 +3,8 @@
 A page is read as a stream of parser events and cut into lines at its block
 elements. Each line has a ratio of text to tags. Smoothed over neighbouring
 lines, the ratios part into a high cluster, the content, and a low one. The
-region that holds the content is returned whole, short paragraphs included,
-without the page furniture inside it.
+article that holds the content is returned whole, headings and short paragraphs
+included, without the page furniture inside it.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool]] = []
         self.hidden = self.tags = 0
         self.regions: list[int] = [0]
+        self.articles: set[int] = set()
         self.seen = 0
         self.buffer: list[str] = []
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
@@ -74,6 +75,8 @@ class _Lines(HTMLParser):
         if tag in REGIONS:
             self.seen += 1
             self.regions.append(self.seen)
+            if tag in ("article", "main"):
+                self.articles.add(self.seen)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -126,8 +129,11 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     for (text, _, regions), chosen in zip(lines, content):
         for region in regions if chosen else ():
             held[region] = held.get(region, 0) + len(text)
-    # Regions are numbered as they open, so the last one that holds nearly all of the content is the innermost.
-    region = max(r for r, size in held.items() if size >= 0.9 * held[0])
+    within = [not parser.articles.isdisjoint(regions) for _, _, regions in lines]
+    if sum(len(text) for (text, _, _), chosen, inside in zip(lines, content, within) if chosen and inside) >= 0.9 * held[0]:
+        return "\n".join(text for (text, _, _), inside in zip(lines, within) if inside)
+    # Regions are numbered as they open, so the last one that holds all of the content is the smallest.
+    region = max(r for r, size in held.items() if size == held[0])
     return "\n".join(text for text, _, regions in lines if region in regions)
 
 

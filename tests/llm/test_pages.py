@@ -58,6 +58,21 @@ def test_main_text_leaves_furniture_out(spark):
     assert found == [(1, "u", text, len(text)), (2, None, "", 0), (3, "", "", 0), (4, "v", "Only this", 9), (4, "v", "Only this", 9), (5, "w", "deep", 4)]
 
 
+@pytest.mark.parametrize("part", ["div", "section", "blockquote"])
+@pytest.mark.parametrize("whole", ["article", "main"])
+def test_text_around_a_dominant_part_is_kept(part, whole):
+    long = [f"Paragraph {i} with {'a good number of words in it ' * 8}".strip() for i in range(12)]
+    page = (f"<body><div>Home</div><{whole}><h1>Heading</h1><p>Intro</p><{part}>{''.join(f'<p>{p}</p>' for p in long)}</{part}>"
+            f"<p>Closing</p></{whole}><div>Imprint</div></body>")
+    assert main_text(page).split("\n") == ["Heading", "Intro", *long, "Closing"]
+
+
+def test_all_content_is_kept_without_an_article():
+    long = [f"Paragraph {i} with {'a good number of words in it ' * 8}".strip() for i in range(13)]
+    page = f"<div><ul><li><a>Home</a><li><a>News</a></ul></div><div><div>{''.join(f'<p>{p}</p>' for p in long[:12])}</div><div><p>{long[12]}</p></div></div>"
+    assert main_text(page).split("\n") == long
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     rows = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "http://c\r\nX: y", "other é\r\n\r\n"), (4, "http://d", None), (5, "http://e", ""), (6, "http://f", "x" * 300_000)]
     packages = write_packages(pages(spark, rows), str(tmp_path))
