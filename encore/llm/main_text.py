@@ -24,7 +24,11 @@ REGIONS = set("html body article main section div table td blockquote ul ol dl".
 BLOCKS = REGIONS | set("address aside caption center dd details dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                        "header hr legend li nav p pre summary tbody tfoot th thead tr".split())
 NO_TEXT = set("head title script style noscript template svg math iframe object canvas audio video select textarea button".split())
-FURNITURE = set("nav footer aside form dialog menu".split())
+FURNITURE = set("nav footer aside dialog menu".split())
+#: What can stand in a head; anything else ends it.
+IN_HEAD = set("base link meta title style script noscript template".split())
+#: How an element hides its text: always, or, as forms and named ones do, unless it holds the page's main part.
+ALWAYS, BY_NAME = 1, 2
 #: Words in an element's class, id or role that mark page furniture.
 NAMED = set("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
             "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
@@ -38,28 +42,70 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, int]] = []
         self.hidden = self.tags = 0
         self.regions: list[int] = [0]
         self.articles: set[int] = set()
+        #: Forms and elements named like furniture: the one around each, and those now open. 0 is the page.
+        self.around: list[int] = [0]
+        self.named: list[int] = [0]
+        #: The innermost such element of every article and every main element.
+        self.places: dict[str, set[int]] = {"article": set(), "main": set()}
         self.seen = 0
-        self.buffer: list[str] = []
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.buffer: list[tuple[str, int]] = []
+        self.found: list[tuple[list[tuple[str, int]], int, tuple[int, ...]]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.buffer).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(self.regions)))
+        if self.buffer:
+            self.found.append((self.buffer, self.tags, tuple(self.regions)))
         self.buffer, self.tags = [], 0
 
-    def furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def in_view(self) -> set[int]:
+        """The page and those elements named like furniture that hold its main part."""
+        view = {0}
+        for place in self.places["main"]:
+            while place not in view:
+                view.add(place)
+                place = self.around[place]
+        if len(self.around) == 1 or not view.isdisjoint(self.places["article"] | self.places["main"]):
+            return view
+        own = [0] * len(self.around)
+        for pieces, _, _ in self.found:
+            for text, place in pieces:
+                own[place] += len(text.strip())
+        whole = own.copy()
+        for place in range(len(own) - 1, 0, -1):
+            whole[self.around[place]] += whole[place]
+        # Without an article in view, the largest hidden element is the page's wrapper if it holds more text than is left outside.
+        while view.isdisjoint(self.places["article"]):
+            hidden = [i for i in range(1, len(own)) if i not in view and self.around[i] in view]
+            largest = max(hidden, key=whole.__getitem__, default=0)
+            if not largest or whole[largest] <= sum(own[i] for i in view):
+                break
+            view.add(largest)
+        return view
+
+    def lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        view = self.in_view()
+        lines = ((" ".join("".join(text for text, place in pieces if place in view).split()), tags, regions) for pieces, tags, regions in self.found)
+        return [line for line in lines if line[0]]
+
+    def furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         within = any(t in ("article", "main") for t, _ in self.open)
         if tag in NO_TEXT or tag in FURNITURE or tag == "header" and not within:
-            return True
+            return ALWAYS
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        return any(k == "hidden" for k, _ in attrs) or tag not in ("html", "body") and not NAMED.isdisjoint(re.split(r"[^a-z]+", named))
+        if any(k == "hidden" for k, _ in attrs):
+            return ALWAYS
+        return BY_NAME if tag == "form" or tag not in ("html", "body") and not NAMED.isdisjoint(re.split(r"[^a-z]+", named)) else 0
+
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.shut("head", set())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.shut("p", REGIONS)
             if tag in SIBLINGS:
@@ -67,16 +113,22 @@ class _Lines(HTMLParser):
             self.end_line()
         self.tags += 1
         if tag in VOID:
-            self.buffer.append(" " if tag == "br" else "")
+            if tag == "br":
+                self.buffer.append((" ", 0))
             return
         hides = self.furniture(tag, attrs)
         self.open.append((tag, hides))
-        self.hidden += hides
+        self.hidden += hides == ALWAYS
+        if hides == BY_NAME:
+            self.around.append(self.named[-1])
+            self.named.append(len(self.around) - 1)
         if tag in REGIONS:
             self.seen += 1
             self.regions.append(self.seen)
             if tag in ("article", "main"):
                 self.articles.add(self.seen)
+                if not self.hidden:
+                    self.places[tag].add(self.named[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -88,7 +140,9 @@ class _Lines(HTMLParser):
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 for name, hides in self.open[i:]:
-                    self.hidden -= hides
+                    self.hidden -= hides == ALWAYS
+                    if hides == BY_NAME:
+                        self.named.pop()
                     if name in REGIONS:
                         self.regions.pop()
                 del self.open[i:]
@@ -103,8 +157,10 @@ class _Lines(HTMLParser):
         self.shut(tag, set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
-            self.buffer.append(data)
+            self.buffer.append((data, self.named[-1]))
 
 
 def _smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -120,7 +176,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines()
     if not lines:
         return ""
     ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines], float), sigma)

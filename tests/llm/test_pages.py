@@ -73,6 +73,24 @@ def test_all_content_is_kept_without_an_article():
     assert main_text(page).split("\n") == long
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="with-sidebar"><div class="sidebar">Latest news of the day</div><article><p>{}</article></div></body>',
+    '<body><div class="page share"><div class="no-comments"><main><p>{}</main></div><div class="comments"><article>I agree</article></div></div></body>',
+    '<body><div class="with-sidebar"><p>{}</p><div class="sidebar">Latest news</div></div></body>',
+    "<body><form><article><p>{}</article><form>Your name</form></form></body>",
+    '<body><article class="post social"><p>{}</article><div class="comments">I agree</div></body>',
+    "<html><head><title>T</title><meta charset=utf-8><body><article><p>{}</article></body>",
+    "<head><title>T</title><p>{}</p>", "<head><title>T</title>{}"])
+def test_wrappers_and_open_heads_hide_no_page(page):
+    text = "A paragraph of the article, with enough words in it to count as its text."
+    assert main_text(page.format(text)) == text
+
+
+def test_long_comments_stay_out():
+    comments = "<article><p>I totally disagree with all that is written here</p></article>" * 20
+    assert main_text(f'<article><p>A short article of a few words</p></article><div class="comments">{comments}</div>') == "A short article of a few words"
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     rows = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "http://c\r\nX: y", "other é\r\n\r\n"), (4, "http://d", None), (5, "http://e", ""), (6, "http://f", "x" * 300_000)]
     packages = write_packages(pages(spark, rows), str(tmp_path))
