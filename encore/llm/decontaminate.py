@@ -22,14 +22,16 @@ from encore.llm.scratch import without
 from encore.sources.tables import load
 
 Q = 8
-#: Letters in a segment, and between the starts of two segments of an item.
-SEGMENT, STEP = 96, 48
+#: Letters in a segment, and between the starts of two segments of an item. The long ones
+#: bear more edits, the short ones find each unchanged passage of 59 letters or more.
+SEGMENTS = ((96, 48), (48, 12))
+LONGEST = max(size for size, _ in SEGMENTS)
 #: Items with fewer letters occur by chance and match nothing.
 SHORTEST = 32
 #: Edits allowed per letter of a segment.
 EDITS = 0.1
 #: Letters of benchmark text that a task holds at once; a larger benchmark is searched for in several passes.
-HELD_LETTERS = 1_000_000
+HELD_LETTERS = 300_000
 
 _TABLE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -67,9 +69,13 @@ class Index(NamedTuple):
     offset: np.ndarray
 
 
+def _spans(letters: int) -> list[tuple[int, int]]:
+    """Start and end of the segments of an item."""
+    return sorted({(i, min(letters, i + size)) for size, step in SEGMENTS for i in (*range(0, letters - size, step), max(0, letters - size))})
+
+
 def build_index(items: list[tuple[object, str | None]]) -> Index | None:
-    found = [(item, data[i:i + SEGMENT]) for item, data in ((i, letters(t)) for i, t in items) if len(data) >= SHORTEST
-             for i in sorted({*range(0, max(1, len(data) - SEGMENT), STEP), max(0, len(data) - SEGMENT)})]
+    found = [(item, data[i:j]) for item, data in ((i, letters(t)) for i, t in items) if len(data) >= SHORTEST for i, j in _spans(len(data))]
     if not found:
         return None
     size = np.array([len(s) for _, s in found])
@@ -116,17 +122,17 @@ def leaks(data: bytes, index: Index) -> list[tuple[object, int, int, int]]:
     if not kept.any():
         return []
     segment, offset, place = segment[kept], index.offset[post[kept]], place[kept]
-    band = (place - offset + SEGMENT) // (index.edits[segment] + 1)
+    band = (place - offset + LONGEST) // (index.edits[segment] + 1)
     # Each place counts in two bands, so that some band holds all diagonals of an alignment. A segment's q-gram counts once.
     region = (segment << np.int64(40)) + band
-    shared = np.unique(np.concatenate((region, region - 1)) * SEGMENT + np.tile(offset, 2)) // SEGMENT
+    shared = np.unique(np.concatenate((region, region - 1)) * LONGEST + np.tile(offset, 2)) // LONGEST
     regions, counts = np.unique(shared, return_counts=True)
     segment, band = regions + 1 >> 40, regions - (regions + 1 >> 40 << 40)
     likely = counts >= index.least[segment]
     found = []
     for s, b in zip(segment[likely], band[likely]):
         edits, pattern = index.edits[s], index.text[s]
-        start = max(0, b * (edits + 1) - SEGMENT - edits)
+        start = max(0, b * (edits + 1) - LONGEST - edits)
         cost, end = aligned(pattern, data[start:start + len(pattern) + 4 * edits + 2])
         if cost <= edits:
             found.append((index.item[s], max(0, int(start + end - len(pattern))), int(start + end), cost))

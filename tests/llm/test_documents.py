@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from encore.llm.decontaminate import find_leaks
+from encore.llm.decontaminate import build_index, find_leaks, leaks
 from encore.llm.license_scan import scan_licenses
 from encore.llm.ngram_join import similar_documents
 
@@ -91,6 +91,19 @@ def test_leaks_survive_small_changes(spark):
     assert find_leaks(docs(spark, []), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("size", [60, 80, 110])
+def test_passages_cut_anywhere_in_an_item_are_found(size):
+    draw = random.Random(size)
+    some = lambda n: bytes(draw.choices(b"abcdefghiklmnoprstuv", k=n))
+    item = some(250)
+    index = build_index([(1, item.decode())])
+    for start in range(len(item) - size + 1):
+        before = some(300)
+        found = leaks(before + item[start:start + size] + some(300), index)
+        assert found and all(i == 1 and 285 <= a < b <= 315 + size for i, a, b, _ in found)
+    assert leaks(some(20_000), index) == []
+
+
 def test_corpus_keeps_one_of_each_group_and_rows_without_id(spark):
     from encore.llm.ngram_join import one_of_each_group
 
