@@ -22,7 +22,7 @@ from encore.sources.tables import load
 SLOT_BITS = 21
 #: Taken off every count.
 DISCOUNT = 2.0
-#: A document is scored on this many of its expressions, the most telling ones.
+#: A document is scored on this many of its expressions, the most telling ones. Over all of them, long texts would hide a few insults.
 TELLING = 3
 #: Documents whose score is at least this are toxic.
 TOXIC = 0.7
@@ -89,8 +89,8 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
 
 
 def _evidence(ratios: np.ndarray, slots: np.ndarray) -> float:
-    """The mean log-likelihood ratio of the most telling expressions, each once; 0 stands for a missing one."""
-    return float(np.sort(ratios[np.unique(slots)])[::-1][:TELLING].sum() / TELLING)
+    """The mean log-likelihood ratio of the most telling expressions, repeats included; 0 stands for a missing one."""
+    return float(np.sort(ratios[slots])[::-1][:TELLING].sum() / TELLING)
 
 
 def _calibrated(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:

@@ -37,6 +37,20 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert score_toxicity(docs.limit(0), labels).collect() == []
 
 
+def test_one_repeated_insult_is_toxic(spark):
+    draw = random.Random(7)
+    plain, rude = [f"word{i}" for i in range(300)], ["blorp", "snarg", "vexo", "drubble"]  # made up for this test
+    insults = lambda i: [rude[i % 4]] * 5 if i >= 900 else draw.sample(rude, 3) if i % 5 == 0 else []
+    rows = []
+    for i in range(940):
+        words = draw.choices(plain, k=150) + insults(i)
+        draw.shuffle(words)
+        rows.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(900)], "doc_id long, toxic int")
+    found = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("doc_id >= 900").collect()
+    assert [r.predicted for r in found] == [1] * 40
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(2)
     syllables = {"aa": "ka lo mi tu", "bb": "sch ung ein ber", "cc": "eau oui ent que", "dd": "ción los ado ez", "ee": "tion the ing and"}
