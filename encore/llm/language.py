@@ -24,8 +24,9 @@ UNDETERMINED = "und"
 SLOT_BITS = 16
 #: Longest codeword; up to six languages have all different splits in two.
 MOST_BITS = 31
-#: Below this score no language stands out.
-AMBIGUOUS = 0.3
+#: The nearest language has to lead the second by this, from 0 for a tie to 1. Most texts
+#: evenly split between two languages stay below, and nearly all texts in one language above.
+LEAD = 0.7
 
 #: Folds the case of ASCII and accented Latin letters; what is no letter becomes a space.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 or 128 <= b <= 158 else b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
@@ -75,15 +76,16 @@ def learn(counts: pa.Table) -> Model:
     return Model(languages, codes, weights.astype(np.float32), usual, trust / trust.sum())
 
 
-def identify(model: Model, text: str | None) -> tuple[str, float]:
-    """The language of a text and how far it stands out, from 0 to 1."""
+def identify(model: Model, text: str | None) -> tuple[str, float, float]:
+    """The language of a text, its share among all languages and its lead over the second, both from 0 to 1."""
     if not text or not model.languages or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0
+        return UNDETERMINED, 0.0, 0.0
     slots = _slots(text)
     answers = model.weights[slots].mean(0) / model.usual if len(slots) else np.zeros(len(model.usual))
     costs = np.logaddexp(0, -4 * model.codes * answers) @ model.trust
     odds = np.exp(4 * (costs.min() - costs))
-    return model.languages[int(costs.argmin())], float(1 / odds.sum())
+    second = np.sort(odds)[-2] if len(odds) > 1 else 0.0
+    return model.languages[int(costs.argmin())], float(1 / odds.sum()), float((1 - second) / (1 + second))
 
 
 def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *, folds: int = 4, held: int = 2) -> DataFrame:
@@ -93,7 +95,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``folds`` are held out: their language is not used. Only texts enter a prediction.
 
     Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` (0 to 1) and
-    ``ambiguous`` (no language stands out), one row per row of ``docs``. Null
+    ``ambiguous`` (no language leads the second by ``LEAD``), one row per row of ``docs``. Null
     texts and texts without a letter are ``und`` with a score of 0, as are all
     texts if no language is known. Other columns are ignored.
     """
@@ -117,9 +119,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def predict(batches):
         for batch in batches:
             found = [identify(model.value, t.as_py()) for t in batch["text"]]
-            score = np.array([s for _, s in found], float)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array([p for p, _ in found], pa.string()), pa.array(score),
-                                              pa.array(score < AMBIGUOUS)], ["doc_id", "held_out", "lang_pred", "score", "ambiguous"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array([p for p, _, _ in found], pa.string()),
+                                              pa.array([s for _, s, _ in found], pa.float64()), pa.array([lead < LEAD for _, _, lead in found], pa.bool_())], ["doc_id", "held_out", "lang_pred", "score", "ambiguous"])
 
     return (rows.select("doc_id", "held_out", "text")
             .mapInArrow(predict, f"doc_id {rows.dtypes[0][1]}, held_out boolean, lang_pred string, score double, ambiguous boolean"))

@@ -64,6 +64,18 @@ def test_languages_are_told_apart(spark):
     assert identify_languages(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("languages", [2, 3, 4])
+def test_texts_split_between_two_languages_are_ambiguous(spark, languages):
+    draw = random.Random(languages)
+    syllables = dict(list({"aa": "ka lo mi tu", "bb": "be ro si du", "cc": "fe go ni pu", "dd": "ha jo ti zu"}.items())[:languages])
+    words = lambda lang, n: [" ".join("".join(draw.choices(syllables[lang].split(), k=3)) for _ in range(n))]
+    rows = [(i, *words(lang, 60), lang) for i in range(200) for lang in [draw.choice(list(syllables))]]
+    rows += [(i, " ".join(words("aa", 100) + words("bb", 100)), None) for i in range(500, 520)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.ambiguous for r in found if r.doc_id < 500)
+    assert sum(r.ambiguous for r in found if r.doc_id >= 500) >= 18
+
+
 @pytest.mark.parametrize("languages", [2, 3, 4, 6, 12, 40])
 def test_codewords_differ_in_several_bits(languages):
     codes = codewords(languages)
