@@ -10,14 +10,18 @@ as long as that saves sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from encore.llm.scratch import Scratch
 from encore.sources.tables import load
@@ -27,33 +31,49 @@ CAPACITY = 1024
 END_ID = 2
 #: Pieces that one task packs at once.
 GROUP = 50_000
+#: White space in a row that the fast tokenizer takes in, and far fewer than make it fail.
+LONG_SPACE = 100_000
 #: How the vocabulary's ranks split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @cache
-def byte_bpe(path: str):
-    """The tokenizer of a rank file: one token in base64 and its id per line."""
+def byte_bpe(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text by the tokenizer file ``path``. Its ranks, one token in base64 and its id per line, are
+    read from the ``.tiktoken`` file beside it: they give the same ids several times faster. Only for texts with
+    a huge run of white space, which that splitting can't take in, is the tokenizer itself asked."""
     import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
+    with open(path, encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    with open(f"{path.removesuffix('.json')}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks={t: i for t, i in ranks.items() if t.decode("latin-1") not in added}, special_tokens=added)
+    exact = cache(lambda: Tokenizer.from_file(path))
 
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text)):
+            return np.array(exact().encode(text, add_special_tokens=False).ids)
+        return fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
-def tokenized_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", *,
+    return encode
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", *,
                      capacity: int = CAPACITY) -> DataFrame:
     """Every document's token ids and ``END_ID``, cut into pieces of at most
     ``capacity``: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and
     ``ids_crc32`` (of the ids as little-endian 32-bit numbers). Only longer
     documents are cut; their first piece takes what is over. A null text
-    counts as empty. ``ranks_path`` must exist on every executor."""
+    counts as empty. Repeated rows give repeated pieces. Special tokens that a text spells out, such as
+    ``<|endoftext|>``, are one id. ``tokenizer_path`` and the ranks beside it (see ``byte_bpe``) must exist on every executor."""
     def cut(batches):
-        encode = byte_bpe(ranks_path).encode_to_numpy
+        encode = byte_bpe(tokenizer_path)
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch["text"]):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_ID).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity) if len(ids) > capacity else (len(ids),)
                 start = 0
                 for piece, end in enumerate(ends):
@@ -124,9 +144,11 @@ def pack(pieces: DataFrame, *, capacity: int = CAPACITY, rounds: int = 8) -> Dat
     saves nothing, or after ``rounds``.
     """
     scratch = Scratch(pieces.sparkSession, "pack")
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes if c in columns) + ", sequence_id long, offset long, open boolean"
-    done, waiting, before = [], pieces.select(columns), None
+    kept = [f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset")]
+    columns = ["length", "item"]  # the rows travel whole, so that their columns can have any name
+    waiting = pieces.select(F.col("length").cast("long").alias("length"), F.struct(*kept).alias("item"))
+    schema = StructType([*waiting.schema]).add("sequence_id", LongType()).add("offset", LongType()).add("open", BooleanType())
+    done, before = [], None
     for step in range(rounds):
         groups = -(-waiting.count() // GROUP)
         if not groups:
@@ -135,20 +157,19 @@ def pack(pieces: DataFrame, *, capacity: int = CAPACITY, rounds: int = 8) -> Dat
         dealt = waiting.withColumn("group", F.pmod(F.xxhash64(F.lit(step), *columns), F.lit(groups)))
         packed = scratch.save(dealt.groupBy("group").applyInArrow(_fit(step, capacity), schema), f"round-{step}")
         used = packed.where("offset = 0").count()
-        if before is not None and used >= before[0]:
+        if before is not None and used >= before:
             break
         if before is not None:
             done[-1] = done[-1].where("not open")
         done.append(packed)
-        before = (packed.where("open and offset = 0").count(),)
+        before = packed.where("open and offset = 0").count()
         waiting = packed.where("open").select(columns)
-        if not before[0] or groups == 1:
+        if not before or groups == 1:
             break
-    placed = done[0] if done else scratch.save(pieces.select(*columns, F.lit(0).cast("long").alias("sequence_id"),
-                                                             F.lit(0).cast("long").alias("offset"), F.lit(False).alias("open")), "none")
+    placed = done[0] if done else scratch.save(pieces.sparkSession.createDataFrame([], schema), "none")
     for more in done[1:]:
         placed = placed.union(more)
-    return placed.drop("open")
+    return placed.select("item.*", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +184,6 @@ def pack_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     saved = Scratch(docs.sparkSession, "pieces").save(pieces, "pieces")
     return pack(saved).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

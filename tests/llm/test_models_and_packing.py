@@ -127,6 +127,14 @@ def test_packing_is_gapless_and_tight(spark):
     assert pack(spark.createDataFrame([], "doc_id long, length long")).collect() == []
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    rows = [(i, 1 + i % 9, "a", True, 5) for i in range(50)]
+    pieces = spark.createDataFrame(rows + rows[:7], "`open` long, length int, `group` string, `a.b` boolean, offset int")
+    packed = pack(pieces, capacity=10)
+    assert packed.columns == ["open", "length", "group", "a.b", "sequence_id", "offset"]
+    assert sorted(tuple(r)[:4] for r in packed.collect()) == sorted(r[:4] for r in rows + rows[:7])
+
+
 def test_lower_bound_holds():
     assert fewest_sequences(np.array([60, 60, 60]), 100) == 3
     assert fewest_sequences(np.array([50, 50, 50]), 100) == 2
@@ -141,9 +149,10 @@ def test_pieces_hold_the_tokenizers_ids(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = [None, "", "It's  two   spaces\n\n and\ttabs ", "Ünï çödé 漢字 🙂 1234", "word " * 700, "a b" * 20]
+    texts = [None, "", "It's  two   spaces\n\n and\ttabs ", "Ünï çödé 漢字 🙂 1234", "word " * 700, "a b" * 20,
+             "one<|endoftext|> two<|endoftext|", "a" + " " * 2_000_000 + "b", "word " * 700]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    found = sorted(map(tuple, tokenized_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=32).collect()))
+    found = sorted(map(tuple, tokenized_pieces(docs, os.path.join(folder, "byte_bpe_50k.json"), capacity=32).collect()))
     want = []
     for i, text in enumerate(texts):
         ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, END_ID], "<u4")
@@ -151,3 +160,6 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         cuts = [0, *range(first, len(ids) + 1, 32)]
         want += [(i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     assert found == want
+    twice = tokenized_pieces(docs.where("doc_id = 4").union(docs.where("doc_id = 4")), os.path.join(folder, "byte_bpe_50k.json"), capacity=32)
+    assert sorted(map(tuple, twice.collect())) == sorted(2 * [r for r in want if r[0] == 4])
+    assert tokenized_pieces(docs.limit(0), os.path.join(folder, "byte_bpe_50k.json")).collect() == []
