@@ -29,14 +29,23 @@ FURNITURE = set("nav footer aside dialog menu".split())
 IN_HEAD = set("base link meta title style script noscript template".split())
 #: How an element hides its text: always, or, as forms and named ones do, unless it holds the page's main part.
 ALWAYS, BY_NAME = 1, 2
-#: Words in an element's class, id or role that mark page furniture.
+#: Words in an element's class, id or role that name page furniture.
 NAMED = set("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
             "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
             "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that can stand beside those without changing what is named: ``share-buttons`` are furniture, a ``share-price`` is not.
+PLAIN = set("area bar block body bottom box button buttons col column container content fixed form group header heading inline inner item items left link "
+            "links list main mobile outer overlay page panel post posts right row section site slot small sticky text title top unit wrap wrapper".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: A block that ends when another of the same kind starts.
 SIBLINGS = set("li dt dd tr td th option".split())
 
 
+def names_furniture(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return not words.isdisjoint(NAMED) and words <= NAMED | PLAIN
+
+
 class _Lines(HTMLParser):
     """Text, number of tags and enclosing regions of every line."""
 
@@ -46,6 +55,8 @@ class _Lines(HTMLParser):
         self.hidden = self.tags = 0
         self.regions: list[int] = [0]
         self.articles: set[int] = set()
+        #: For every region, the outermost article element around it or itself; 0 is none.
+        self.within: list[int] = [0]
         #: Forms and elements named like furniture: the one around each, and those now open. 0 is the page.
         self.around: list[int] = [0]
         self.named: list[int] = [0]
@@ -94,10 +105,11 @@ class _Lines(HTMLParser):
         within = any(t in ("article", "main") for t, _ in self.open)
         if tag in NO_TEXT or tag in FURNITURE or tag == "header" and not within:
             return ALWAYS
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         if any(k == "hidden" for k, _ in attrs):
             return ALWAYS
-        return BY_NAME if tag == "form" or tag not in ("html", "body") and not NAMED.isdisjoint(re.split(r"[^a-z]+", named)) else 0
+        # In an article, ids come from its headings.
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "role") or k == "id" and not within).lower().split()
+        return BY_NAME if tag == "form" or tag not in HEADINGS | {"html", "body"} and any(map(names_furniture, names)) else 0
 
     def end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -124,6 +136,7 @@ class _Lines(HTMLParser):
             self.named.append(len(self.around) - 1)
         if tag in REGIONS:
             self.seen += 1
+            self.within.append(self.within[self.regions[-1]] or (self.seen if tag == "article" else 0))
             self.regions.append(self.seen)
             if tag in ("article", "main"):
                 self.articles.add(self.seen)
@@ -156,6 +169,11 @@ class _Lines(HTMLParser):
         self.tags += 1
         self.shut(tag, set())
 
+    def close(self) -> None:
+        if self.cdata_elem is None and self.rawdata.startswith("<!--"):
+            self.rawdata = ""  # a comment without an end goes on to the end of the page
+        super().close()
+
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
@@ -179,8 +197,10 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines = parser.lines()
     if not lines:
         return ""
-    ratios = _smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines], float), sigma)
+    plain = np.array([len(text) / max(1, tags) for text, tags, _ in lines], float)
+    ratios = _smoothed(plain, sigma)
     content = ratios >= min(ratios.mean(), ratios.max())
+    lines, content = _without_teasers(lines, content, plain >= ratios.mean() / 2, parser.within)
     held: dict[int, int] = {}
     for (text, _, regions), chosen in zip(lines, content):
         for region in regions if chosen else ():
@@ -193,6 +213,22 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     return "\n".join(text for text, _, regions in lines if region in regions)
 
 
+def _without_teasers(lines: list, content: np.ndarray, dense: np.ndarray, within: list[int]) -> tuple[list, np.ndarray]:
+    """Leave out the articles that are mostly of low density, other than the one with the most text of high density."""
+    total: dict[int, int] = {}
+    high: dict[int, int] = {}
+    for (text, _, regions), chosen in zip(lines, dense):
+        article = within[regions[-1]]
+        total[article] = total.get(article, 0) + len(text)
+        high[article] = high.get(article, 0) + len(text) * bool(chosen)
+    articles = total.keys() - {0}
+    first = max(articles, key=lambda a: (high[a], total[a]), default=0)
+    kept = [article in (0, first) or 2 * high[article] >= total[article] for article in (within[regions[-1]] for _, _, regions in lines)]
+    if not (content & kept).any():
+        return lines, content
+    return [line for line, keep in zip(lines, kept) if keep], content[kept]
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: the article without menus, headers, footers,
     sidebars, notices, adverts, forms, scripts, styles and reader comments.

@@ -91,6 +91,30 @@ def test_long_comments_stay_out():
     assert main_text(f'<article><p>A short article of a few words</p></article><div class="comments">{comments}</div>') == "A short article of a few words"
 
 
+def words(n, start="Sentence"):
+    return f"{start} number {n} of the article with a good number of plain words in it, as articles have."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    # headings and sections named after what they say
+    (f'<article><h2 id="how-to-search">How to search</h2><p>{words(1)}</p><h2 id="reply-of-the-court" class="related">Reply of the court</h2><p>{words(2)}</p>'
+     f'<section id="related-work"><h3>Related work</h3><p>{words(3)}</p></section><div class="share-price">The share price fell</div></article>',
+     f"How to search\n{words(1)}\nReply of the court\n{words(2)}\nRelated work\n{words(3)}\nThe share price fell"),
+    # teasers after the article, and in one main element with it
+    (f'<article><h1>Title</h1><p>{words(1)}</p><p>{words(2)}</p></article><div class="more"><article><a href="/1">Teaser one</a></article><article><a href="/2">Teaser two</a></article></div>',
+     f"Title\n{words(1)}\n{words(2)}"),
+    (f'<main><h1>Title</h1><article><p>{words(1)}</p><p>{words(2)}</p></article><article><h3><a href="/1">Teaser</a></h3></article></main>', f"Title\n{words(1)}\n{words(2)}"),
+    # two articles on one page
+    (f"<article><p>{words(1)}</p></article><article><p>{words(2)}</p></article>", f"{words(1)}\n{words(2)}"),
+    # named furniture in the article
+    (f'<article><p>{words(1)}</p><div class="share-buttons"><a>Post</a><a>Mail</a></div><div class="related-posts"><a>Other</a></div><p>{words(2)}</p></article>', f"{words(1)}\n{words(2)}"),
+    # a comment without an end, and one that is text of a script
+    (f"<article><p>{words(1)}</p></article><!-- <p>{words(2)}</p>", words(1)),
+    (f'<script>var a = "<!--";</script><article><p>{words(1)}</p></article>', words(1))])
+def test_pages_of_several_layouts(page, text):
+    assert main_text(f"<html><body><nav><a>Home</a></nav>{page}") == text
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     rows = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "http://c\r\nX: y", "other é\r\n\r\n"), (4, "http://d", None), (5, "http://e", ""), (6, "http://f", "x" * 300_000)]
     packages = write_packages(pages(spark, rows), str(tmp_path))
