@@ -1,14 +1,17 @@
 """Toxicity of documents from class-conditional Kneser-Ney models.
 
 One model is learned from texts marked toxic and one from ordinary texts. As
-in Kneser-Ney smoothing, an expression counts once for each different word it
+in Kneser-Ney smoothing, a word counts once for each different word it
 follows, a fixed discount is taken off, and what that frees goes to a
-distribution shared by both classes, which all documents enter, marked or not. So expressions that are rare, or repeated only
-by copies of a text, say nothing about either class.
+distribution shared by both classes, which all documents enter, marked or not. So words that are rare, or repeated only
+by copies of a text, say nothing about either class. Every word that is clearly
+likelier in toxic texts adds to a text's score, each time it occurs; the sum is divided by the text's length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,79 +21,91 @@ from encore.llm.scratch import Scratch, without
 from encore.llm.shingles import WordHasher
 from encore.sources.tables import load
 
-#: Counters per class; expressions share them by hash. Bounds the model to 8 MB.
-SLOT_BITS = 21
 #: Taken off every count.
-DISCOUNT = 2.0
-#: A document is scored on this many of its expressions, the most telling ones. Over all of them, long texts would hide a few insults.
-TELLING = 3
+DISCOUNT = 3.0
+#: Log-likelihood ratio up to which a word is ordinary. Without it, the many ordinary words of a text would hide a few insults.
+ORDINARY = 1.0
+#: Evidence is given per so many words; shorter texts count as that long.
+STRETCH = 200
 #: Documents whose score is at least this are toxic.
 TOXIC = 0.7
-#: Bins of the score's calibration.
-BINS = 400
+#: Bins of the score's calibration, over evidence from 0 to ``HIGHEST``.
+BINS, HIGHEST = 400, 20
 #: Labels to learn from, about. Of more, an even sample by id is taken, so that they always fit in a broadcast.
 LABELS = 1_000_000
 #: Besides 0 and 1: texts without a label.
 UNMARKED = 2
+#: Words that a task counts before it sends the counts on.
+COUNTED = 500_000
 
 _WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
-def _slots(hasher: WordHasher, text: str | None) -> np.ndarray:
-    return (hasher.words(text, _WORD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def _different(bits: Column) -> Column:
     """How many different words set these bits, by linear counting."""
     return -64 * F.log1p(-F.least(F.bit_count(bits), F.lit(63.5)) / 64)
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """Per slot, the counts of the ordinary and the toxic model and the shared one. Each is the number
-    of different words that the slot's expressions follow; a task notes these as a bit for each of 64 groups of words."""
-    def count(batches):
-        hasher = WordHasher()
-        seen = np.zeros((3, 1 << SLOT_BITS), np.int64)
-        after = np.zeros((3, 1 << SLOT_BITS), np.uint64)
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                slots = _slots(hasher, text.as_py())
-                np.add.at(seen[toxic], slots, 1)
-                before = np.concatenate(([0], slots[:-1])) & 63
-                np.bitwise_or.at(after[toxic], slots, np.uint64(1) << before[:len(slots)].astype(np.uint64))
-        for toxic in (0, 1, UNMARKED):
-            slot = np.flatnonzero(seen[toxic])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), toxic, np.int32)), pa.array(slot), pa.array(seen[toxic][slot]),
-                                              pa.array(after[toxic][slot].view(np.int64))], ["toxic", "slot", "n", "after"])
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per class and word, how often it occurs and, as a bit for each of 64 groups of words, which words it follows."""
+    hasher, size = WordHasher(), 0
+    held: dict[int, list[np.ndarray]] = {}
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        for toxic, texts in held.items():
+            words = np.concatenate(texts)
+            before = np.uint64(1) << np.concatenate([np.append(np.uint64(0), t[:-1] >> np.uint64(58))[:len(t)] for t in texts])
+            order = np.argsort(words)
+            words = words[order]
+            first = np.flatnonzero(np.append(True, words[1:] != words[:-1])[:len(words)])
+            if len(first):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), toxic, np.int32)), pa.array(words[first].view(np.int64)), pa.array(np.diff(np.append(first, len(words)))),
+                     pa.array(np.bitwise_or.reduceat(before[order], first).view(np.int64))], ["toxic", "word", "n", "after"])
+
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+            words = hasher.words(text.as_py(), _WORD)
+            held.setdefault(toxic, []).append(words)
+            size += len(words)
+            if size >= COUNTED:
+                yield from counts()
+                held, size = {}, 0
+    yield from counts()
 
+
+def _counts(texts: DataFrame) -> DataFrame:
+    """Per word, its counts in the ordinary, the toxic and the shared model: the number of different words that it follows."""
     of = lambda toxic, value: F.when(F.col("toxic") == toxic, F.col(value)).otherwise(0)
-    sums = texts.mapInArrow(count, "toxic int, slot long, n long, after long").groupBy("slot").agg(
+    sums = texts.mapInArrow(_word_counts, "toxic int, word long, n long, after long").groupBy("word").agg(
         *[F.sum(of(c, "n")).alias(f"n_{c}") for c in (0, 1)], *[F.bit_or(of(c, "after")).alias(f"after_{c}") for c in (0, 1)],
-        F.bit_or("after").alias("after"))
-    # 64 groups can't tell more than about 100 preceding words apart; such expressions count as often as they occur.
-    followed = lambda c: F.when(_different(f"after_{c}") < 100, F.least(_different(f"after_{c}"), f"n_{c}")).otherwise(F.col(f"n_{c}"))
-    return sums.select("slot", followed(0).alias("ordinary"), followed(1).alias("toxic"), (_different("after") + 0.5).alias("shared"))
+        F.sum("n").alias("n"), F.bit_or("after").alias("after"))
+    # 64 groups can't tell more than about 100 preceding words apart; such words count as often as they occur.
+    followed = lambda bits, n: F.when(_different(bits) < 100, F.least(_different(bits), n)).otherwise(F.col(n))
+    return sums.select("word", followed("after_0", "n_0").alias("ordinary"), followed("after_1", "n_1").alias("toxic"), (followed("after", "n") + 0.5).alias("shared"))
 
 
-def log_ratios(counts: DataFrame) -> np.ndarray:
-    """Per slot, the log-likelihood under the toxic model less that under the ordinary one."""
+def telling_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words clearly likelier in toxic texts, sorted, and by how much. Each follows more
+    than ``DISCOUNT`` words in the labelled toxic texts, whose number is bounded."""
     classes = ("ordinary", "toxic")
-    sums = counts.agg(F.count("*").alias("slots"), F.sum("shared").alias("shared"), *[F.sum(c).alias(c) for c in classes],
-                      *[F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"freed_{c}") for c in classes]).first()
-    shared = (sums["shared"] or 0) + 0.5 * ((1 << SLOT_BITS) - sums["slots"])
+    sums = counts.agg(F.sum("shared").alias("shared"), *[F.sum(c).alias(c) for c in classes], *[F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"freed_{c}") for c in classes]).first()
     total = {c: (sums[c] or 0) + 1 for c in classes}
     freed = {c: ((sums[f"freed_{c}"] or 0) + 1) / total[c] for c in classes}
-    ordinary, toxic = (F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[c] + F.col("shared") * (freed[c] / shared)) for c in classes)
-    known = counts.where("ordinary > 0 or toxic > 0").select("slot", (toxic - ordinary).cast("float").alias("ratio")).toArrow()
-    # Where neither class has a count, the shared one cancels out.
-    ratios = np.full(1 << SLOT_BITS, np.log(freed["toxic"] / freed["ordinary"]), np.float32)
-    ratios[known["slot"].to_numpy()] = known["ratio"].to_numpy()
-    return ratios
+    ordinary, toxic = (F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[c] + F.col("shared") * (freed[c] / (sums["shared"] or 1))) for c in classes)
+    found = counts.where(F.col("toxic") > DISCOUNT).select("word", (toxic - ordinary - ORDINARY).alias("excess")).where("excess > 0").orderBy("word").toArrow()
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found["excess"].to_numpy()[order]
 
 
-def _evidence(ratios: np.ndarray, slots: np.ndarray) -> float:
-    """The mean log-likelihood ratio of the most telling expressions, repeats included; 0 stands for a missing one."""
-    return float(np.sort(ratios[slots])[::-1][:TELLING].sum() / TELLING)
+def _evidence(model: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> float:
+    """How much likelier the text's telling words are under the toxic model, per ``STRETCH`` words."""
+    known, excess = model
+    if not len(known):
+        return 0.0
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return float(excess[at[known[at] == words]].sum() / max(1, len(words) / STRETCH))
 
 
 def _calibrated(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -125,7 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a
     score of ``TOXIC``), one row per row of ``docs``. Null and empty texts have
     the score of a text without evidence. If one class has no examples, all
-    documents score as the other; without any examples, as ordinary. Other columns are ignored.
+    documents score as the other; without any examples, as ordinary. Rows that repeat an id are scored, and learned from, one by one. Other columns are ignored.
     """
     spark = docs.sparkSession
     out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == held, F.lit(False))
@@ -136,13 +151,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     texts = rows.where("text is not null")
     every = texts.join(marked, "doc_id", "left").select(F.coalesce("toxic", F.lit(UNMARKED)).alias("toxic"), "text")
     labelled = texts.join(marked, "doc_id").select("toxic", "text")
-    held_ratios = spark.sparkContext.broadcast(log_ratios(Scratch(spark, "score_toxicity").save(_counts(every), "counts")))
+    model = spark.sparkContext.broadcast(telling_words(Scratch(spark, "score_toxicity").save(_counts(every), "counts")))
 
     def bins(batches):
         hasher, found = WordHasher(), np.zeros((2, BINS), np.int64)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                found[toxic, _bin(_evidence(held_ratios.value, _slots(hasher, text.as_py())))] += 1
+                found[toxic, _bin(_evidence(model.value, hasher.words(text.as_py(), _WORD)))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS)), pa.array(found[0]), pa.array(found[1])], ["bin", "ordinary", "toxic"])
 
     spread = (labelled.mapInArrow(bins, "bin long, ordinary long, toxic long").groupBy("bin")
@@ -152,7 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     def score(batches):
         hasher = WordHasher()
         for batch in batches:
-            evidence = np.array([_evidence(held_ratios.value, _slots(hasher, t.as_py())) for t in batch["text"]], float)
+            evidence = np.array([_evidence(model.value, hasher.words(t.as_py(), _WORD)) for t in batch["text"]], float)
             scores = 1 / (1 + np.exp(np.clip(-slope * evidence - offset, -700, 700)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(scores), pa.array((scores >= TOXIC).astype(np.int32))],
                                              ["doc_id", "held_out", "score", "predicted"])
@@ -162,12 +177,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 
 def _bin(evidence: float) -> int:
-    """Evidence from -10 to 10 in equal bins; the outer ones take the rest."""
-    return int(np.clip((evidence + 10) / 20 * BINS, 0, BINS - 1))
+    """Evidence in equal bins; the last one takes the rest."""
+    return int(min(evidence / HIGHEST * BINS, BINS - 1))
 
 
 def _middle(bins: np.ndarray) -> np.ndarray:
-    return (bins + 0.5) / BINS * 20 - 10
+    return (bins + 0.5) / BINS * HIGHEST
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
