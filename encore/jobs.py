@@ -4,12 +4,19 @@ at run time. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 from __future__ import annotations
 
 from encore.plans import (
+    accounts,
     catalogue,
     charts,
+    churn,
+    daily_load,
+    drift,
     estimates,
+    features,
     ingest,
     learning,
     listening,
+    publish,
+    quarantine,
     recommend,
     retention,
     session_reports,
@@ -20,8 +27,8 @@ from encore.streaming import catalogue as stream_catalogue
 from encore.streaming import ingest as stream_ingest
 from encore.streaming import listens as stream_listens
 
-MODULES = (catalogue, charts, estimates, ingest, learning, listening, recommend, retention, session_reports,
-           usage, warehouse, stream_catalogue, stream_ingest, stream_listens)
+MODULES = (accounts, catalogue, charts, churn, daily_load, drift, estimates, features, ingest, learning, listening, publish,
+           quarantine, recommend, retention, session_reports, usage, warehouse, stream_catalogue, stream_ingest, stream_listens)
 
 
 def _public_jobs() -> dict:

@@ -141,3 +141,38 @@ def artist_updates(log: DataFrame) -> DataFrame:
         _version(F.col("__f")).alias("version"),
         "kafka_partition", "kafka_offset")
     return out.where(F.col("version").isNotNull())
+
+
+# ---- what payloads hold -------------------------------------------------------
+
+def _json_type(value: Column) -> Column:
+    """JSON type of a variant. Spark names numbers by their width, and nested types with all they hold."""
+    name = F.schema_of_variant(value)
+    return (F.when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
+            .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array").otherwise("number"))
+
+
+def payload_fields(log: DataFrame) -> DataFrame:
+    """One row per record and top-level field of its payload: ``topic``, ``broker_ts``, ``field`` and ``json_type``.
+    Records whose payload isn't exactly one JSON object have no row; neither has an empty object.
+
+    Payloads are read as VARIANT, whatever fields they have. A VARIANT can't name a field twice, so
+    the rare payloads that do are read as text values, and their types are told from how the text looks."""
+    spark = log.sparkSession
+    alone = F.concat(F.lit("["), F.col("payload"), F.lit("]"))  # as the only element of an array, nothing can follow the object
+    parsed = log.select("topic", "broker_ts", "payload", F.try_parse_json(alone).alias("whole"))
+    first, second = (F.try_variant_get("whole", f"$[{i}]", "variant") for i in (0, 1))
+    objects = (parsed.where(F.col("whole").isNotNull() & second.isNull()).select("topic", "broker_ts", first.alias("object"))
+               .where(F.schema_of_variant("object").startswith("OBJECT")))
+    fields = (objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer()))
+              .select("topic", "broker_ts", F.col("key").alias("field"), _json_type(F.col("value")).alias("json_type")))
+
+    texts = F.from_json(alone, T.ArrayType(PAYLOAD_SHAPE), {"allowSingleQuotes": "false"})
+    value = F.col("texts")[0][F.col("field")]
+    quoted = F.expr(r"""payload rlike concat('"\\Q', field, '\\E"\\s*:\\s*"')""")
+    look = (F.when(quoted, "string").when(value.isNull(), "null").when(value.startswith("{"), "object").when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean").otherwise("number"))
+    repeated = (parsed.where(F.col("whole").isNull() & F.col("payload").isNotNull()).select("topic", "broker_ts", "payload", texts.alias("texts"))
+                .where(F.size("texts") == 1).withColumn("field", F.explode(F.array_distinct(F.map_keys(F.col("texts")[0]))))
+                .select("topic", "broker_ts", "field", look.alias("json_type")))
+    return fields.union(repeated)

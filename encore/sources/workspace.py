@@ -29,11 +29,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def finished_parts(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """The values of ``key`` whose folders ``key=value`` under ``folder`` are completely written, sorted as text."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{key}=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(f.getPath().getParent().getName().removeprefix(f"{key}=") for f in found)
+
+
 def finished_batches(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the micro-batches whose output under ``folder`` is complete."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
-    return sorted(int(f.getPath().getParent().getName().removeprefix("batch_id=")) for f in found)
+    return sorted(map(int, finished_parts(spark, folder, "batch_id")))
 
 
 def is_written(spark: SparkSession, folder: str) -> bool:
