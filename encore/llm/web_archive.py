@@ -31,6 +31,9 @@ PACKAGE_RECORDS = 100_000
 #: Later copies of a payload of at least this many bytes refer to one record.
 SMALLEST_SHARED = 0
 
+#: Packed bytes that a reading task takes, and those that stay together. Small archives are cut finer, for all cores.
+TASK_BYTES, SLICE_BYTES = 64 << 20, 1 << 20
+
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -149,8 +152,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
         if opened:
             opened.close()
 
-    return (packages.select("package").mapInArrow(places, "package string, start long, length long")
-            .repartitionByRange("package", "start").sortWithinPartitions("package", "start")
+    spark = packages.sparkSession
+    records = Scratch(spark, "read_packages").save(packages.select("package").mapInArrow(places, "package string, start long, length long"), "places")
+    total = records.agg(F.sum("length")).first()[0] or 0
+    # Stated, or Spark would join the tasks by the size of the places instead of what they read.
+    tasks = max(1, -(-total // TASK_BYTES), min(spark.sparkContext.defaultParallelism, -(-total // SLICE_BYTES)))
+    return (records.repartition(tasks, "package", F.expr(f"start div {SLICE_BYTES}")).sortWithinPartitions("package", "start")
             .mapInArrow(read, "page_id long, url string, record_type string, payload_digest string, refers_to long, payload binary"))
 
 

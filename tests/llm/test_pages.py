@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import random
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.llm.main_text import extract_main_text, main_text
 from encore.llm.url_rules import RULES, judge_urls
-from encore.llm.web_archive import read_packages, write_packages
+from encore.llm.web_archive import archived_pages, read_packages, write_packages
 from encore.llm.zip_ranges import data_start, members, read_range
 
 PAGES = "page_id long, url string, html string, key string, host string"
@@ -129,6 +131,29 @@ def test_archived_pages_come_back(spark, tmp_path):
     assert read_packages(write_packages(pages(spark, []), str(tmp_path))).collect() == []
 
 
+def test_archive_report_equals_a_plain_one(spark, tmp_path):
+    draw = random.Random(9)
+    rows = [(i, f"http://{i}/", draw.choice([None, "", "a", "é" * 500, "b" * 70_000, draw.randbytes(40_000).hex()])) for i in range(150)]
+    rows += rows[:5]  # repeated rows are all of one kind
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    last = {}
+    for i, _, html in rows:
+        last[html or ""] = max(i, last.get(html or "", 0))
+    want = []
+    for i, _, html in rows:
+        payload, kept = (html or "").encode(), last[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want.append((i, len(payload), digest, *(("response", None) if i == kept else ("revisit", kept))))
+    report = archived_pages(spark, str(tmp_path))
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(want, key=str)
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    rows = [(i, None, random.Random(i).randbytes(60_000).hex()) for i in range(100)]
+    read = read_packages(write_packages(pages(spark, rows).coalesce(1), str(tmp_path)))
+    assert read.groupBy(F.spark_partition_id()).count().count() > 1
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_members_are_read_in_place(wide, monkeypatch):
     if wide:  # makes the writer use the 64-bit directory for a small package
