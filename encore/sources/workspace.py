@@ -29,10 +29,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def folder_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders or files that ``pattern`` matches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [f.getPath().getName() for f in found]
+
+
 def finished_parts(spark: SparkSession, folder: str, key: str) -> list[str]:
     """The values of ``key`` whose folders ``key=value`` under ``folder`` are completely written, sorted as text."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{key}=*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{key}=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     return sorted(f.getPath().getParent().getName().removeprefix(f"{key}=") for f in found)
 
 

@@ -2,11 +2,10 @@
 
 The base catalogue is the cleaned feed, every row as version 1. Each
 micro-batch of metadata records is cleaned exactly as the feed is (records
-failing a filter are ignored), merged with the previous snapshot, and the
+failing a filter are ignored) and stored beside it, and the
 newest candidate per key is kept: highest version, then latest update time,
-then largest broker position, feed rows last. The result is written as a new
-snapshot named by batch id, computed from the snapshot before it, so a
-replayed batch rewrites the same snapshot.
+then largest broker position, feed rows last. A batch writes only its own
+updates (see ``encore.streaming.store``), and a replayed one replaces them.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from pyspark.sql import functions as F
 
 from encore.operators import cleaning
 from encore.plans.catalogue import CLEAN_ARTISTS_SQL, CLEAN_SONGS_SQL, artist_rows_sql, song_rows_sql
-from encore.operators.dedup import keep_first
 from encore.sources import broker, tables
-from encore.sources.workspace import finished_batches, is_written, job_dir
+from encore.sources.workspace import job_dir
 from encore.streaming.ingest import _json_int
 from encore.streaming.sources import log_stream, run_to_end
+from encore.streaming.store import MergedStore
 
 
 @dataclass(frozen=True)
@@ -52,12 +51,6 @@ def newest_first() -> list:
     return [-F.col("version"), -F.unix_micros("updated_ts"), -F.col("kafka_partition"), -F.col("kafka_offset")]
 
 
-def newest(candidates: DataFrame, spec: CatalogueSpec) -> DataFrame:
-    """One candidate per key, newest first (NULL broker positions, the feed
-    rows, sort last among equals)."""
-    return keep_first(candidates, [spec.key], order_by=newest_first())
-
-
 def base_candidates(feed_clean: DataFrame, spec: CatalogueSpec) -> DataFrame:
     return feed_clean.select(
         *[c for c in spec.columns if c != "version"],
@@ -72,45 +65,22 @@ def update_candidates(records: DataFrame, spec: CatalogueSpec) -> DataFrame:
     return cleaned.select(*[c for c in spec.columns if c != "version"], "version", "kafka_partition", "kafka_offset")
 
 
-@dataclass
-class SnapshotStore:
-    root: str
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/snapshots/batch_id={batch_id}"
-
-    @property
-    def base(self) -> str:
-        return f"{self.root}/base"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    def latest(self, spark: SparkSession) -> DataFrame:
-        done = finished_batches(spark, f"{self.root}/snapshots")
-        return spark.read.parquet(self.path(done[-1]) if done else self.base)
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, store: SnapshotStore, spec: CatalogueSpec) -> None:
-    spark = batch.sparkSession
-    earlier = [b for b in finished_batches(spark, f"{store.root}/snapshots") if b < batch_id]
-    current = spark.read.parquet(store.path(earlier[-1]) if earlier else store.base)
-    merged = newest(current.unionByName(update_candidates(batch, spec)), spec)
-    merged.write.mode("overwrite").parquet(store.path(batch_id))
+def catalogue_store(root: str, candidates: DataFrame, spec: CatalogueSpec) -> MergedStore:
+    schema = ", ".join(f"{name} {kind}" for name, kind in candidates.dtypes)
+    return MergedStore(f"{root}/catalogue", schema, spec.key, newest_first)
 
 
 def run_upsert(spark: SparkSession, feed_clean: DataFrame, log_source: str, root: str, spec: CatalogueSpec,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    store = SnapshotStore(root)
-    if not is_written(spark, store.base):
-        base_candidates(feed_clean, spec).write.mode("overwrite").parquet(store.base)
+    base = base_candidates(feed_clean, spec)
+    store = catalogue_store(root, base, spec)
+    store.begin(base)
     query = (log_stream(spark, log_source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, bid: upsert_batch(df, bid, store, spec))
-             .option("checkpointLocation", store.checkpoint)
+             .foreachBatch(lambda df, bid: store.add(update_candidates(df, spec).select(*base.columns), bid))
+             .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return store.latest(spark).select(*spec.columns)
+    return store.current(spark).select(*spec.columns)
 
 
 def stream_song_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

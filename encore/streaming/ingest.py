@@ -1,10 +1,10 @@
 """Streaming ingest of the user_activity topic with a quarantine.
 
 Each micro-batch is parsed and validated with Spark expressions. Valid
-events are appended to the event folder with their place in the broker log,
-once per event id and batch; readers take the record with the smallest
-partition and offset, whichever batch brought it. So a batch costs the same
-however much was ingested before it. Invalid records go
+events are stored with their place in the broker log,
+once per event id and batch; the record with the smallest
+partition and offset counts, whichever batch brought it (see
+``encore.streaming.store``). Invalid records go
 to the quarantine with their reason. Both outputs are written into folders
 named by batch id with overwrite, so a batch replayed after a failure
 replaces its own output instead of duplicating it.
@@ -17,11 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.dedup import keep_first
 from encore.sources import broker, tables
 from encore.sources.workspace import job_dir
 from encore.streaming.sources import log_stream, run_to_end
+from encore.streaming.store import MergedStore
 
+EVENT_SCHEMA = ("event_id bigint, event_ts timestamp, user_id bigint, song_id bigint, action string, device string, "
+                "ms_played bigint, kafka_partition int, kafka_offset bigint")
 REJECT_COLUMNS = ("kafka_partition", "kafka_offset", "payload", "reason")
 
 
@@ -30,8 +32,8 @@ class IngestOutputs:
     root: str
 
     @property
-    def events_path(self) -> str:
-        return f"{self.root}/events"
+    def events(self) -> MergedStore:
+        return MergedStore(f"{self.root}/events", EVENT_SCHEMA, "event_id", lambda: [F.col("kafka_partition"), F.col("kafka_offset")])
 
     @property
     def rejects_path(self) -> str:
@@ -50,8 +52,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: IngestOutputs) -> None:
 
         valid = checked.where(F.col("reason").isNull()).select(
             *broker.EVENT_COLUMNS, "kafka_partition", "kafka_offset")
-        first = keep_first(valid, ["event_id"], order_by=["kafka_partition", "kafka_offset"])
-        first.write.mode("overwrite").parquet(f"{out.events_path}/batch_id={batch_id}")
+        out.events.add(valid, batch_id)
     finally:
         checked.unpersist()
 
@@ -73,14 +74,10 @@ class IngestResult:
 
 
 def read_outputs(spark: SparkSession, out: IngestOutputs) -> IngestResult:
-    events = spark.read.schema(
-        "event_id bigint, event_ts timestamp, user_id bigint, song_id bigint, action string, device string, "
-        "ms_played bigint, kafka_partition int, kafka_offset bigint").parquet(out.events_path)
-    events = keep_first(events, ["event_id"], order_by=["kafka_partition", "kafka_offset"])
     rejects = spark.read.schema(
         "kafka_partition int, kafka_offset bigint, payload string, reason string, batch_id int"
     ).parquet(out.rejects_path)
-    return IngestResult(events.select(*broker.EVENT_COLUMNS), rejects.select(*REJECT_COLUMNS))
+    return IngestResult(out.events.current(spark).select(*broker.EVENT_COLUMNS), rejects.select(*REJECT_COLUMNS))
 
 
 def run_activity_ingest(spark: SparkSession, data_dir: str) -> IngestResult:
