@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from encore.plans import (
     accounts,
+    audience,
     catalogue,
     charts,
     churn,
@@ -27,7 +28,7 @@ from encore.streaming import catalogue as stream_catalogue
 from encore.streaming import ingest as stream_ingest
 from encore.streaming import listens as stream_listens
 
-MODULES = (accounts, catalogue, charts, churn, daily_load, drift, estimates, features, ingest, learning, listening, publish,
+MODULES = (accounts, audience, catalogue, charts, churn, daily_load, drift, estimates, features, ingest, learning, listening, publish,
            quarantine, recommend, retention, session_reports, usage, warehouse, stream_catalogue, stream_ingest, stream_listens)
 
 
