@@ -9,16 +9,23 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _local_root(application: str) -> str:
+    """One folder for a local session, so that its jobs find their outputs again."""
+    return tempfile.mkdtemp(prefix="encore-")
+
+
 def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root is None:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="encore-")
+        root = _local_root(spark.sparkContext.applicationId)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -48,3 +48,12 @@ def test_known_id_on_another_date_adds_nothing(spark, tmp_path):
 def test_thresholds_hold_for_fractions(spark):
     row = spark.range(1).select(age_segment(F.lit(17.5)), age_segment(F.lit(18)), length_category(F.lit(149.5)), length_category(F.lit(150))).first()
     assert tuple(row) == ("Teen", "Adult", "Short", "Standard")
+
+
+def test_a_rebuilt_star_schema_keeps_merged_events(spark, odd):
+    from encore.plans.warehouse import listen_fact_merge, star_schema_listens
+
+    merged = {r.event_id for r in listen_fact_merge(spark, odd).select("event_id").collect()}
+    rebuilt = star_schema_listens(spark, odd).count()
+    again = [r.event_id for r in listen_fact_merge(spark, odd).select("event_id").collect()]
+    assert rebuilt < len(merged) and set(again) == merged and len(again) == len(merged)
