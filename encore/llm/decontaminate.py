@@ -9,6 +9,7 @@ in overlapping bands of diagonals leaves few regions, which are then aligned.
 from __future__ import annotations
 
 import math
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,8 @@ Q = 8
 #: bear more edits, the short ones find each unchanged passage of 59 letters or more.
 SEGMENTS = ((96, 48), (48, 12))
 LONGEST = max(size for size, _ in SEGMENTS)
-#: Items with fewer letters occur by chance and match nothing.
-SHORTEST = 32
+#: Items with fewer letters are only found unchanged, and those with fewer than ``SHORTEST`` not at all: both occur by chance.
+SHORT, SHORTEST = 32, 12
 #: Edits allowed per letter of a segment.
 EDITS = 0.1
 #: Letters of benchmark text that a task holds at once; a larger benchmark is searched for in several passes.
@@ -35,15 +36,13 @@ HELD_LETTERS = 300_000
 
 _TABLE_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
-_KEPT = np.array([b not in _DROPPED for b in range(256)])
-#: Folds the case of ASCII letters and, by their second byte, of accented Latin ones.
-_FOLD = bytes(b + 32 if 65 <= b <= 90 or 128 <= b <= 158 else b for b in range(256))
+#: Letters and digits of any script.
+_KEPT = re.compile(r"[^\W_]+")
 
 
 def letters(text: str | None) -> bytes:
     """Letters and digits of a text, without case, spaces and punctuation."""
-    return (text or "").encode("utf-8", "replace").translate(_FOLD, _DROPPED)
+    return "".join(_KEPT.findall(text or "")).lower().encode("utf-8", "replace")
 
 
 def _qgrams(data: bytes) -> np.ndarray:
@@ -79,7 +78,7 @@ def build_index(items: list[tuple[object, str | None]]) -> Index | None:
     if not found:
         return None
     size = np.array([len(s) for _, s in found])
-    edits = np.minimum((size * EDITS).astype(int), (size - Q) // Q)
+    edits = np.where(size < SHORT, 0, np.minimum((size * EDITS).astype(int), (size - Q) // Q))
     grams = np.concatenate([_qgrams(s) for _, s in found])
     segment = np.repeat(np.arange(len(found)), size - Q + 1)
     offset = np.concatenate([np.arange(n - Q + 1) for n in size])
@@ -140,10 +139,9 @@ def leaks(data: bytes, index: Index) -> list[tuple[object, int, int, int]]:
 
 
 def _in_text(text: str, *places: int) -> list[int]:
-    """Where letters stand in the text itself, in characters."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    starts = np.cumsum((raw & 0xC0) != 0x80) - 1
-    return [int(starts[np.flatnonzero(_KEPT[raw])[p]]) for p in places]
+    """Where bytes of ``letters(text)`` stand in the text itself, in characters."""
+    ends = np.cumsum([len(c.lower().encode("utf-8", "replace")) if _KEPT.match(c) else 0 for c in text])
+    return [int(np.searchsorted(ends, p, side="right")) for p in places]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -153,9 +151,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the
     text from the first to the last passage of the item) and ``edits`` (of the
     closest segment), one row per row of ``docs`` and item found in it.
-    Documents without a passage have no row. Case, spaces and punctuation
-    don't count. Null and empty texts, on either side, match nothing. Other
-    columns are ignored, whatever their names.
+    Documents without a passage have no row. Case, spaces and punctuation of
+    any script don't count. Items of fewer than ``SHORT`` letters are found only as
+    a whole and unchanged, those of fewer than ``SHORTEST`` never. Null and empty texts, on either side, match nothing. Rows that
+    repeat an id are searched one by one. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

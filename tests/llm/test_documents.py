@@ -91,6 +91,43 @@ def test_leaks_survive_small_changes(spark):
     assert find_leaks(docs(spark, []), benchmark).collect() == []
 
 
+def test_leaks_in_other_scripts_and_marks(spark):
+    items = ["“It’s late”, said the old keeper — “and the ferry won’t wait for anybody who’s still packing.”",
+             "Какая река впадает в Каспийское море и как называется самый большой город на её берегу?", "Name the old ferry", "Too short"]
+    ascii_marks = items[0].translate(str.maketrans("“”’—", "\"\"'-"))
+    rows = [(1, f"Intro. {ascii_marks} End."), (2, f"İ ß {items[1].upper()}"), (3, "xx NAME the Old, ferry!"), (4, "name an old ferry, too short"), (4, "Too short")]
+    found = {(r.doc_id, r.item_id): rows[r.doc_id - 1][1][r.start:r.end] for r in
+             find_leaks(docs(spark, rows), spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()}
+    assert found == {(1, 0): ascii_marks[1:-2], (2, 1): items[1].upper()[:-1], (3, 2): "NAME the Old, ferry"}
+
+
+def whole_alignment(segment, text):
+    """Fewest edits between the segment and any part of the text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(segment, 1):
+        last, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (a != b)))
+    return min(row)
+
+
+def test_found_segments_equal_a_full_alignment():
+    draw = random.Random(12)
+    some = lambda n: "".join(draw.choices("abcdefghiklmnoprstuv", k=n))
+    item = some(48)  # one segment, with up to four edits
+    index, hits = build_index([(1, item)]), 0
+    for _ in range(150):
+        copy = list(item)
+        for _ in range(draw.randrange(9)):
+            at = draw.randrange(len(copy))
+            copy[at:at + draw.randrange(2)] = some(draw.randrange(2))
+        text = some(60) + "".join(copy) + some(60)
+        found, fewest = leaks(text.encode(), index), whole_alignment(item, text)
+        assert bool(found) == (fewest <= index.edits[0]) and all(edits == fewest for *_, edits in found[:1])
+        hits += bool(found)
+    assert 20 < hits < 150
+
+
 @pytest.mark.parametrize("size", [60, 80, 110])
 def test_passages_cut_anywhere_in_an_item_are_found(size):
     draw = random.Random(size)
