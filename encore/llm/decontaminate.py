@@ -196,5 +196,5 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the evaluation benchmark."""
+    """Drop the documents that hold a passage of the evaluation benchmark; null and empty texts hold none. See ``without`` for repeated and missing ids."""
     return without(docs, find_leaks(docs, load(spark, data_dir, "benchmark")), "without_leaks")

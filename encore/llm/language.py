@@ -132,5 +132,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or in which no language stands out."""
+    """Drop the documents that have no letters or in which no language stands out, null texts among them. See ``without`` for repeated and missing ids."""
     return without(docs, identify_languages(docs).where("ambiguous"), "with_language")

@@ -179,7 +179,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The given documents as pieces of 1024-token training sequences."""
+    """The given documents as pieces of 1024-token training sequences. Null and empty texts become one
+    piece with only the end token, repeated rows are packed as often as they occur, and an empty table gives none."""
     return _packed(docs)
 
 

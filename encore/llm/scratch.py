@@ -42,7 +42,8 @@ class Scratch:
 
 def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among those of ``rejected``.
-    The ids are written first: Spark then plans the join by their measured
+    Rejecting one row drops all with its id; rows without an id always stay, since nothing can name them.
+    Empty tables, on either side, are fine. The ids are written first: Spark then plans the join by their measured
     size, and moves no texts for a set that fits in a broadcast."""
     ids = Scratch(docs.sparkSession, job).save(rejected.select("doc_id").distinct(), "rejected")
     return docs.join(ids, "doc_id", "left_anti")

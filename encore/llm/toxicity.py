@@ -191,5 +191,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents predicted to be toxic."""
+    """Drop the documents predicted to be toxic; null and empty texts are not. See ``without`` for repeated and missing ids."""
     return without(docs, score_toxicity(docs, load(spark, data_dir, "labels")).where("predicted = 1"), "without_toxic")
