@@ -150,29 +150,6 @@ def stream_dedup_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, paths)
 
 
-# ---- sessions ------------------------------------------------------------------------
-
-def stream_session_summaries(listens: DataFrame, gap: str = "30 minutes", delay: str = WATERMARK) -> DataFrame:
-    """Per-user sessions with a ``gap`` inactivity timeout, emitted when the
-    watermark passes their end."""
-    timed = listens.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-    clean = standardize_stream(timed, "event_ts", delay)
-    s = clean.groupBy("user_id", F.session_window("event_ts", gap)).agg(
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(F.col("action") == "play").cast("bigint").alias("play_count"),
-        F.approx_count_distinct("song_id").alias("approx_distinct_songs"))
-    return s.select("user_id", F.col("session_window.start").alias("session_start"), "session_end", "event_count",
-                    "play_count", "approx_distinct_songs")
-
-
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming sessions (30-minute gap) written as they close."""
-    paths = StreamPaths.under(job_dir(spark, "stream_sessions", data_dir))
-    _run_append(stream_session_summaries(_source(spark, data_dir)), paths)
-    return spark.read.parquet(paths.sink)
-
-
 # ---- hourly top songs ---------------------------------------------------------------------
 
 def hourly_song_counts(listens: DataFrame) -> DataFrame:
