@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import ACTIONS, normalized_action
-from encore.functions.timeparts import hour_start
-from encore.operators.ranking import top_k
 from encore.plans import catalogue
 from encore.plans.listening import CLEAN_LISTENS_SQL
 from encore.sources import tables
@@ -150,35 +148,6 @@ def stream_dedup_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, paths)
 
 
-# ---- hourly top songs ---------------------------------------------------------------------
-
-def hourly_song_counts(listens: DataFrame) -> DataFrame:
-    """Running play counts per (hour, song); no lateness limit, so every hour
-    stays open."""
-    clean = listens.withColumn("action", normalized_action("action")).where(
-        (F.col("action") == "play") & F.col("event_ts").isNotNull() & F.col("song_id").isNotNull())
-    once = dedup_stream(clean)
-    return once.groupBy(hour_start("event_ts").alias("hour_start"), "song_id").agg(
-        F.count(F.lit(1)).alias("plays"))
-
-
-def write_top_songs(counts: DataFrame, path: str, k: int = 10) -> None:
-    top = top_k(counts, ["hour_start"], [F.desc("plays"), F.asc("song_id")], k)
-    top.select("hour_start", F.col("rank").cast("int").alias("rank"), "song_id", "plays").write.mode(
-        "overwrite").parquet(path)
-
-
-def stream_top_songs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly top-10 songs, rewritten after every micro-batch."""
-    root = job_dir(spark, "stream_top_songs_hourly", data_dir)
-    paths = StreamPaths.under(root)
-    query = (hourly_song_counts(_source(spark, data_dir)).writeStream.outputMode("complete")
-             .foreachBatch(lambda df, bid: write_top_songs(df, paths.sink))
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    run_to_end(query)
-    return spark.read.parquet(paths.sink)
-
-
 # ---- stream-static enrichment -----------------------------------------------------------
 
 def enrich_stream(listens: DataFrame, song_dim: DataFrame) -> DataFrame:
@@ -231,14 +200,6 @@ SELECT DISTINCT ON (event_id) event_id, timezone('UTC', event_ts) AS event_ts, u
 FROM listen_events
 """
 
-STREAM_TOP_SONGS_HOURLY_SQL = f"""
-WITH p AS (SELECT date_trunc('hour', event_ts) AS hour_start, song_id, count(*) AS plays FROM ({CLEAN_LISTENS_SQL})
-           WHERE action = 'play' AND event_ts IS NOT NULL AND song_id IS NOT NULL GROUP BY ALL),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY plays DESC, song_id) AS INTEGER) AS rank
-      FROM p)
-SELECT hour_start, rank, song_id, plays FROM r WHERE rank <= 10
-"""
-
 STREAM_ENRICH_LISTENS_SQL = f"""
 SELECT l.event_id, l.event_ts, l.user_id, l.song_id, l.action, s.song_title, s.genre, s.artist_name
 FROM ({CLEAN_LISTENS_SQL}) l LEFT JOIN ({catalogue.SONG_DIM_SQL}) s ON s.song_id = l.song_id

@@ -68,6 +68,10 @@ class MergedStore:
         if str(START) not in finished_parts(rows.sparkSession, f"{self.root}/merged", "upto"):
             self._write(self._dealt(rows), f"merged/upto={START}")
 
+    def holds(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch was completely stored. Rows made from what the store holds must not replace it then."""
+        return batch_id in finished_batches(spark, f"{self.root}/deltas")
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Doing it again, after a failure, replaces what it wrote."""
         self._write(self._dealt(rows), f"deltas/batch_id={batch_id}")

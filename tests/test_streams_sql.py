@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same, scale_dir
 from encore.plans import catalogue, warehouse
 from encore.streaming import catalogue as stream_catalogue
-from encore.streaming import ingest, listens
+from encore.streaming import hourly_charts, ingest, listens
 
 CASES = [
     (ingest.stream_activity_ingest, ingest.STREAM_ACTIVITY_INGEST_SQL),
@@ -16,7 +16,7 @@ CASES = [
     (listens.stream_windowed_action_counts, listens.STREAM_WINDOWED_ACTION_COUNTS_SQL),
     (listens.stream_play_reaction_join, listens.STREAM_PLAY_REACTION_JOIN_SQL),
     (listens.stream_dedup_listens, listens.STREAM_DEDUP_LISTENS_SQL),
-    (listens.stream_top_songs_hourly, listens.STREAM_TOP_SONGS_HOURLY_SQL),
+    (hourly_charts.stream_top_songs_hourly, hourly_charts.STREAM_TOP_SONGS_HOURLY_SQL),
     (listens.stream_enrich_listens, listens.STREAM_ENRICH_LISTENS_SQL),
     (warehouse.listen_fact_merge, warehouse.LISTEN_FACT_MERGE_SQL),
     (catalogue.quality_report, catalogue.QUALITY_REPORT_SQL),
