@@ -4,6 +4,9 @@ Each vector is described by its nearest reference points, the pivots. Close
 vectors have mostly the same ones. Inverted lists by pivot bring vectors
 together, the number of pivots they share selects candidates, and their cosine
 decides. Lists are cut into blocks that are compared block by block.
+
+Vectors within half the linking angle of one pivot form its core. By the triangle
+inequality they are all linked to each other, so they are counted and not compared.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
@@ -25,6 +28,8 @@ NEAREST, SHARED = 8, 2
 FEWEST, TRIED = 32, 4
 #: Vectors in a block of an inverted list.
 BLOCK = 1000
+#: Stands for the core of vectors that are in none.
+NO_CORE = -1
 
 
 def spread_out(points: np.ndarray, wanted: int, closest: float) -> np.ndarray:
@@ -50,7 +55,15 @@ def _pivots(vectors: DataFrame, total: int, cosine: float) -> np.ndarray:
         return np.empty((0, 1))
     width = max(map(len, picked))
     points = np.array([p + [0.0] * (width - len(p)) for p in picked], float).reshape(-1, width)
-    return spread_out(points / np.linalg.norm(points, axis=1, keepdims=True), wanted, 1 - 4 * (1 - cosine))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    pivots = spread_out(points, wanted, 1 - 4 * (1 - cosine))
+    # Each moves to the middle of the points around it, so that a dense group falls into its core.
+    closeness = points @ pivots.T
+    around = closeness.max(axis=1) >= cosine
+    middles = np.zeros_like(pivots)
+    np.add.at(middles, closeness.argmax(axis=1)[around], points[around])
+    lengths = np.linalg.norm(middles, axis=1, keepdims=True)
+    return np.where(lengths > 0, middles / np.maximum(lengths, 1e-300), pivots)
 
 
 def _compare(table: pa.Table, left: np.ndarray, right: np.ndarray, pivot: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +74,10 @@ def _compare(table: pa.Table, left: np.ndarray, right: np.ndarray, pivot: int, c
     marks = np.zeros((len(vectors), len(known)), np.float32)
     np.put_along_axis(marks, place.reshape(len(marks), -1), 1, axis=1)
     earlier = marks[:, known < pivot]
+    core = table["core"].to_numpy()
     # A pair is taken up in the list of the first pivot that it shares, and in no other.
     found = ((marks[left] @ marks[right].T >= SHARED) & (earlier[left] @ earlier[right].T == 0)
+             & ((core[left][:, None] != core[right]) | (core[right] == NO_CORE))
              & (vectors[left] @ vectors[right].T >= cosine))
     i, j = np.nonzero(np.triu(found, 1) if np.array_equal(left, right) else found)
     return left[i], right[j]
@@ -101,22 +116,37 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                            .withColumn("node", F.xxhash64("label", "vector", "id")), "classes")
     total = classes.count()
     held = spark.sparkContext.broadcast(_pivots(classes, total, cosine))
+    inside = math.sqrt((1 + cosine) / 2) + 1e-9  # the cosine of half the angle, and room for rounding
 
     def describe(batches):
         for batch in batches:
-            near = []
+            near, cores = [], []
             for vector in batch["vector"].to_pylist():
                 width = min(len(vector), held.value.shape[1])
-                closeness = held.value[:, :width] @ np.array(vector[:width])
+                closeness = held.value[:, :width] @ (np.array(vector) / np.linalg.norm(vector))[:width]
                 near.append(np.argsort(-closeness, kind="stable")[:NEAREST].tolist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.list_(pa.int32()))], [*batch.schema.names, "nearest"])
+                cores.append(near[-1][0] if closeness[near[-1][0]] >= inside else NO_CORE)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.list_(pa.int32())), pa.array(cores, pa.int32())],
+                                             [*batch.schema.names, "nearest", "core"])
 
-    described = scratch.save(classes.mapInArrow(describe, "label string, vector array<double>, id long, copies long, node long, nearest array<int>"), "described")
-    lists = described.withColumn("size", F.size("vector")).withColumn("pivot", F.explode("nearest"))
+    described = scratch.save(classes.mapInArrow(describe, "label string, vector array<double>, id long, copies long, node long, nearest array<int>, core int")
+                             .withColumn("size", F.size("vector")), "described")
+    lists = described.withColumn("pivot", F.explode("nearest"))
     key = ["label", "size", "pivot"]
-    blocks = lists.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod("node", "blocks").cast("int")
-    spread = (lists.join(blocks, key).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # A core that fills blocks of a list has them to itself, and they don't meet each other. All other vectors share theirs.
+    parts = (lists.groupBy(*key, "core").agg(F.count("*").alias("n"))
+             .withColumn("home", F.when(F.col("n") >= BLOCK, F.col("core")).otherwise(NO_CORE)))
+    in_list = Window.partitionBy(key)
+    blocks = (parts.groupBy(*key, "home").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+              .withColumn("first", (F.sum("blocks").over(in_list.orderBy("home")) - F.col("blocks")).cast("int"))
+              .withColumn("all", F.sum("blocks").over(in_list).cast("int")))
+    placed = parts.drop("n").join(blocks, [*key, "home"])
+    run = lambda start, end: F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<int>"))
+    after = F.col("first") + F.col("blocks")
+    others = F.when(F.col("home") == NO_CORE, run(F.lit(0), F.col("all"))).otherwise(
+        F.concat(run(F.lit(0), F.col("first")), run(after, F.col("all"))))
+    spread = (lists.join(placed, [*key, "core"]).withColumn("own", F.col("first") + F.pmod("node", "blocks").cast("int"))
+              .withColumn("other", F.explode(others))
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
     def link(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -131,8 +161,13 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         return pa.table({"id": table["id"], "node": table["node"], "links": links, "near": _smallest_reached(ids, i, j)}).take(some)
 
     found = scratch.save(spread.groupBy(*key, "low", "high").applyInArrow(link, "id long, node long, links long, near long"), "links")
-    groups = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")), scratch, "groups")
-    per_class = (classes.join(found.groupBy("id", "node").agg(F.sum("links").alias("links")), ["id", "node"], "left")
+    core = ["label", "size", "core"]
+    cores = described.where(F.col("core") != NO_CORE).groupBy(core).agg(F.min("id").alias("low"), F.sum("copies").alias("members"))
+    in_core = scratch.save(described.join(cores, core).select("id", "node", "low", (F.col("members") - F.col("copies")).alias("links")), "cores")
+    links = found.select("id", "node", "links").union(in_core.select("id", "node", "links")).groupBy("id", "node").agg(F.sum("links").alias("links"))
+    edges = found.select("id", "near").union(in_core.where("id <> low").select("id", "low"))
+    groups = connected_components(edges.toDF("a", "b"), scratch, "groups")
+    per_class = (classes.join(links, ["id", "node"], "left")
                  .join(groups.withColumnRenamed("node", "id"), "id", "left")
                  .select(*same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
     return (rows.join(per_class, same, "left")
