@@ -16,9 +16,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.text import normalized_action
 from encore.operators.ranking import global_row_number, top_k
 from encore.plans import catalogue
-from encore.plans.listening import CLEAN_LISTENS_SQL, clean_listens
+from encore.plans.listening import CLEAN_LISTENS_SQL, clean_listens, raw_listens
 from encore.plans.session_reports import next_song_transitions
 from encore.sources.workspace import ensure_checkpoint_dir
 
@@ -76,8 +77,9 @@ def popular_unheard_songs(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def _played_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    plays = clean_listens(spark, data_dir).where(
-        (F.col("action") == "play") & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+    """Each listener's played songs. Redelivered copies change no set, so events need no deduplication first."""
+    plays = raw_listens(spark, data_dir).where(
+        (normalized_action("action") == "play") & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
     return plays.select("user_id", "song_id").distinct()
 
 
@@ -88,20 +90,27 @@ def _pair_counts(user_songs: DataFrame) -> DataFrame:
     return pairs.groupBy("song_a", "song_b").agg(F.count(F.lit(1)).alias("common_listeners"))
 
 
-def co_listened_song_pairs(spark: SparkSession, data_dir: str, top: int = 100, probe_songs: int = 40) -> DataFrame:
+def least_shared(user_songs: DataFrame, listeners: DataFrame, top: int, probe_songs: int = 10) -> int:
+    """A number of common listeners that at least ``top`` song pairs reach, or 1.
+
+    Only pairs among each listener's own ``probe_songs`` most widely heard songs
+    are counted. So every audience adds its favourites, even if it shares none with others."""
+    favourites = top_k(user_songs.join(listeners, "song_id"), ["user_id"], [F.desc("n"), F.asc("song_id")], probe_songs)
+    kth = _pair_counts(favourites).orderBy(F.desc("common_listeners")).limit(top).agg(
+        F.min("common_listeners").alias("t"), F.count(F.lit(1)).alias("found")).first()
+    return int(kth["t"]) if kth["found"] >= top else 1
+
+
+def co_listened_song_pairs(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` song pairs shared by the most listeners (exact).
 
-    Two songs share at most min(listeners(a), listeners(b)) listeners. The
-    pairs among the ``probe_songs`` most listened songs give a lower bound t
-    on the ``top``-th best count, so only songs with at least t listeners can
+    Two songs share at most min(listeners(a), listeners(b)) listeners. So only
+    songs with as many listeners as ``top`` pairs are known to share can
     appear in the answer; pairs are counted among those songs only."""
-    user_songs = _played_sets(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    user_songs = _played_sets(spark, data_dir).checkpoint()
     listeners = user_songs.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-    probe = listeners.orderBy(F.desc("n"), F.asc("song_id")).limit(probe_songs).select("song_id")
-    probe_counts = _pair_counts(user_songs.join(F.broadcast(probe), "song_id", "left_semi"))
-    kth = probe_counts.orderBy(F.desc("common_listeners")).limit(top).agg(
-        F.min("common_listeners").alias("t"), F.count(F.lit(1)).alias("found")).first()
-    threshold = int(kth["t"]) if kth["found"] >= top else 1
+    threshold = least_shared(user_songs, listeners, top)
     hot = listeners.where(F.col("n") >= threshold).select("song_id")
     counts = _pair_counts(user_songs.join(hot, "song_id", "left_semi")).where(
         F.col("common_listeners") >= threshold)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_row_number
-from encore.plans.recommend import transition_rank
+from encore.plans.recommend import least_shared, transition_rank
 
 
 def test_global_row_number_matches_window(spark):
@@ -61,3 +61,11 @@ def test_exact_median_counts_ties_before_sorting(spark):
     assert medians == {0: 0.0, 1: 0.0}
     odd = spark.createDataFrame([(1, 4.0), (1, None), (1, 8.0), (2, None), (3, 7.0)], "g int, v double")
     assert {r["g"]: r["median"] for r in exact_median(odd, "g", "v").collect()} == {1: 6.0, 3: 7.0}
+
+
+def test_song_pairs_are_bounded_where_audiences_have_their_own_favourites(spark):
+    # Fifty audiences of four listeners; each shares four songs of its own.
+    rows = [(10 * audience + listener, 10 * audience + song) for audience in range(50) for listener in range(4) for song in range(4)]
+    played = spark.createDataFrame(rows, "user_id long, song_id long")
+    listeners = played.groupBy("song_id").agg(F.count("*").alias("n"))
+    assert least_shared(played, listeners, top=100) == 4
