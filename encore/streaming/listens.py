@@ -10,14 +10,14 @@ log kept in receive order, with bounded state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import ACTIONS, normalized_action
 from encore.plans import catalogue
 from encore.plans.listening import CLEAN_LISTENS_SQL
 from encore.sources import tables
-from encore.sources.workspace import job_dir
+from encore.sources.workspace import finished_batches, job_dir
 from encore.streaming.sources import StreamPaths, listen_stream, run_to_end
 
 WATERMARK = "1 hour"
@@ -77,8 +77,8 @@ def stream_windowed_action_counts(spark: SparkSession, data_dir: str) -> DataFra
 def play_reaction_pairs(plays_src: DataFrame, reactions_src: DataFrame, within_minutes: int = 30,
                         delay: str = WATERMARK) -> DataFrame:
     """Pairs of a play and the same user's like or skip at most
-    ``within_minutes`` after it. Both sides carry watermarks, so join state
-    is bounded.
+    ``within_minutes`` after it. The sources are streams or tables. Both sides
+    carry watermarks, so a stream's join state is bounded.
 
     Besides the user, the join matches on a time slot of ``within_minutes``:
     a play is keyed by its slot, and each reaction is offered under its own
@@ -111,12 +111,54 @@ def play_reaction_pairs(plays_src: DataFrame, reactions_src: DataFrame, within_m
                          "play_ts", "reaction_ts", "play_song_id", "reaction_song_id")
 
 
+PAIRS = ("user_id long, play_event_id long, reaction_event_id long, reaction string, play_ts timestamp, reaction_ts timestamp, "
+         "play_song_id long, reaction_song_id long")
+_PAIRED = "event_id long, event_ts timestamp, user_id long, song_id long, action string"
+
+
+def pair_batch(events: DataFrame, batch_id: int, root: str, within_minutes: int = 30, delay: str = WATERMARK) -> None:
+    """Write the pairs that a micro-batch completes, and the events that later ones may still need: those
+    that a play or reaction in time can be paired with or be a copy of. Doing it again, after a failure, replaces both."""
+    spark = events.sparkSession
+    at = F.unix_micros("event_ts")
+    new = events.select("event_id", "event_ts", "user_id", "song_id", "action").where(
+        F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & normalized_action("action").isin("play", "like", "skip"))
+    before = [b for b in finished_batches(spark, f"{root}/recent") if b < batch_id]
+    recent = spark.read.schema(_PAIRED).parquet(f"{root}/recent/batch_id={before[-1]}") if before else spark.createDataFrame([], _PAIRED)
+    seen = recent.agg(F.max(at)).first()[0]
+
+    def in_time(latest: int, *spans: str) -> Column:
+        oldest = F.timestamp_micros(F.lit(latest))
+        for span in spans:
+            oldest = oldest - F.expr(f"INTERVAL {span}")
+        return F.col("event_ts") >= oldest
+
+    if seen is None:
+        known, pairs = new, play_reaction_pairs(new, new, within_minutes, delay)
+    else:
+        new = new.where(in_time(seen, delay)).join(recent.select("event_id"), "event_id", "left_anti").select(*recent.columns)
+        known = recent.unionByName(new)
+        pairs = play_reaction_pairs(new, known, within_minutes, delay).unionByName(play_reaction_pairs(recent, new, within_minutes, delay))
+    pairs.write.mode("overwrite").parquet(f"{root}/pairs/batch_id={batch_id}")
+    latest = known.agg(F.max(at)).first()[0]
+    needed = known if latest is None else known.where(in_time(latest, delay, f"{within_minutes} minutes"))
+    needed.write.mode("overwrite").parquet(f"{root}/recent/batch_id={batch_id}")
+
+
+def follow_pairs(listens: DataFrame, root: str) -> DataFrame:
+    """Pair plays and reactions to the end of what has landed; returns all pairs so far.
+
+    Both sides of the join are the new events and the recent ones, kept as Parquet. Unlike join state, which
+    lies in memory, they can be of any size: Spark spills what a large batch needs."""
+    query = (listens.writeStream.foreachBatch(lambda events, batch_id: pair_batch(events, batch_id, root))
+             .option("checkpointLocation", f"{root}/_checkpoint_pairs").trigger(availableNow=True).start())
+    run_to_end(query)
+    return listens.sparkSession.read.schema(f"{PAIRS}, batch_id int").parquet(f"{root}/pairs").drop("batch_id")
+
+
 def stream_play_reaction_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play paired with the same user's likes and skips in the next 30 minutes."""
-    paths = StreamPaths.under(job_dir(spark, "stream_play_reaction_join", data_dir))
-    pairs = play_reaction_pairs(_source(spark, data_dir), _source(spark, data_dir))
-    _run_append(pairs, paths)
-    return spark.read.parquet(paths.sink)
+    return follow_pairs(_source(spark, data_dir), job_dir(spark, "stream_play_reaction_join", data_dir))
 
 
 # ---- landing with restart ------------------------------------------------------------

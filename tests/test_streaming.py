@@ -128,6 +128,23 @@ def test_play_reaction_pairs(spark):
     assert got == [(1, 2, "skip"), (1, 3, "like")]
 
 
+def test_pairs_across_batches_need_no_state_in_memory(spark):
+    src, out = _scratch(), _scratch()
+    t0 = _t("01-01 10:00")
+    play, skip = _listen(1, t0), _listen(2, t0 + timedelta(minutes=10), "skip")
+    for name, rows in {
+        "one": [play, play, _listen(3, t0 + timedelta(hours=1), "play")],
+        "two": [skip, play, _listen(4, t0 + timedelta(minutes=70), "like")],  # the play is delivered again
+        "three": [skip, _listen(5, t0 + timedelta(minutes=55), "play"), _listen(6, t0 + timedelta(hours=5), "pause")],
+        "four": [_listen(7, t0 + timedelta(hours=9), "play")],
+        "five": [play, skip, _listen(8, t0 + timedelta(hours=9, minutes=30), "like")],  # copies that come too late pair with nothing
+    }.items():
+        _write_listens(src, name, rows)
+        pairs = listens.follow_pairs(listen_stream(spark, src), out)
+    assert sorted((r.play_event_id, r.reaction_event_id) for r in pairs.collect()) == [(1, 2), (3, 4), (5, 4), (7, 8)]
+    assert not os.path.exists(f"{out}/_checkpoint_pairs/state")
+
+
 def _write_log(folder, name, records):
     cols = list(zip(*records))
     table = pa.table({f.name: pa.array(list(c), f.type) for f, c in zip(LOG_ARROW, cols)}, schema=LOG_ARROW)
