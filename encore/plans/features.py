@@ -18,8 +18,9 @@ def build_point_in_time_features(listens: DataFrame, profiles: DataFrame) -> Dat
               .select("event_id", "event_ts", "user_id", "song_id", (F.col("action") == "skip").alias("skipped"), F.unix_micros("event_ts").alias("at")))
     one, skip = F.lit(1).cast("bigint"), F.col("skipped").cast("bigint")
     out = with_earlier(events, ["song_id"], "at", sums={"song_events": one, "song_skips": skip})
-    out = with_earlier(out, ["user_id"], "at", sums={"user_events": one, "user_skips": skip}, highest={"previous": F.col("event_ts")})
-    out = join_as_of(out, profiles, "user_id", "event_ts", "valid_from", ["subscription", "user_segment"])
+    # The listener's history and profile come from one pass, whose summaries don't need the song's figures.
+    out = join_as_of(out, profiles, "user_id", "event_ts", "valid_from", ["subscription", "user_segment"], sums={"user_events": one, "user_skips": skip},
+                     highest={"previous": F.col("event_ts")}, summarized=events)
     return out.select("event_id", "event_ts", "user_id", "song_id", "skipped", "user_events", "user_skips", "song_events", "song_skips",
                       seconds_between("event_ts", "previous").alias("sec_since_previous"), "subscription", "user_segment")
 

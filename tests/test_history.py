@@ -92,3 +92,12 @@ def test_stopped_and_repeated_loads(spark, tmp_path, monkeypatch):
     assert not stopped.load(events, date(2024, 3, 5)) and stopped.facts().count() == 200
     with pytest.raises(ValueError, match="comes before"):
         stopped.load(events, date(2024, 3, 1))
+
+
+def test_features_compute_the_listens_three_times_at_most(spark):
+    listens = spark.createDataFrame([(1, START, 1, 2, "play")], "event_id long, event_ts timestamp, user_id long, song_id long, action string").distinct()
+    profiles = spark.createDataFrame([(1, START, "free", "Adult")], "user_id long, valid_from timestamp, subscription string, user_segment string")
+    found = features.build_point_in_time_features(listens, profiles)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [event_id") <= 3
+    assert [(r.user_events, r.subscription) for r in found.collect()] == [(0, "free")]
