@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_row_number
+from encore.operators.sequences import STRETCH, next_in_sequence
 from encore.plans.recommend import least_shared, transition_rank
 
 
@@ -69,3 +70,14 @@ def test_song_pairs_are_bounded_where_audiences_have_their_own_favourites(spark)
     played = spark.createDataFrame(rows, "user_id long, song_id long")
     listeners = played.groupBy("song_id").agg(F.count("*").alias("n"))
     assert least_shared(played, listeners, top=100) == 4
+
+
+def test_pairs_of_neighbours_take_one_pass(spark):
+    n = 2 * STRETCH + 5
+    numbered = spark.range(1, n + 1).selectExpr("id % 2 user_id", "(id + 1) div 2 pos", "id song").union(
+        spark.sql(f"select 7L, id, id * 10 from range(1, {n}) where id <> 4"))
+    pairs = next_in_sequence(numbered)
+    got = sorted((r.user_id, r.prev_song, r.song) for r in pairs.select("user_id", "prev_song", "song").collect())
+    want = [(i % 2, i - 2, i) for i in range(3, n + 1)] + [(7, 10 * (i - 1), 10 * i) for i in range(2, n) if i not in (4, 5)]
+    assert got == sorted(want)
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
