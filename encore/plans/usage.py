@@ -64,23 +64,41 @@ def royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 CUBE = ("event_date", "user_segment", "genre", "device")
 
 
+def with_subtotals(totals: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+    """Every row once for each subset of ``attributes``, with NULL for those outside it. The bits of
+    ``subset`` say which are in it, by their place in ``CUBE``; it may hold bits of others already."""
+    bits = {c: 1 << CUBE.index(c) for c in attributes}
+    subsets = [0]
+    for bit in bits.values():
+        subsets += [subset | bit for subset in subsets]
+    spread = totals.withColumn("__in", F.explode(F.array(*map(F.lit, subsets))))
+    inside = {c: F.when(F.col("__in").bitwiseAND(bit) != 0, F.col(c)) for c, bit in bits.items()}
+    so_far = F.col("subset") if "subset" in totals.columns else F.lit(0)
+    return spread.withColumns({**inside, "subset": so_far.bitwiseOR(F.col("__in"))}).drop("__in")
+
+
 def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and minutes by day, age segment, genre and device,
     with every subtotal; ``grouped_by`` names the attributes of a row's total.
 
-    Listens are first added up per user, so the sixteen groupings expand
-    those totals and not the events."""
+    Listens are first added up per user, so subtotals expand those totals and not
+    the events. All totals of a user then meet in one task, which counts the user once
+    per group without another shuffle. As a user has one age segment, listeners
+    of different segments are different, and their numbers can be added up."""
     listens = clean_listens(spark, data_dir, "event_ts", "user_id", "song_id", "action", "device", "ms_played").where(
         "event_ts is not null")
     genres = catalogue.clean_songs(spark, data_dir).select(F.col("song_id").cast("bigint").alias("song_id"), "genre")
     known = attach_users(listens.join(genres, "song_id", "left"), catalogue.user_dim(spark, data_dir))
     per_user = known.withColumn("event_date", utc_date("event_ts")).groupBy(*CUBE, "user_id").agg(
         F.count_if(F.col("action") == "play").alias("plays"), F.sum(played_ms()).alias("ms"))
-    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
-    totals = per_user.cube(*CUBE).agg(
-        names.alias("grouped_by"), F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"),
-        (F.coalesce(F.sum("ms"), F.lit(0)) / 60_000).alias("minutes_played"))
-    return totals.select("grouped_by", *CUBE, "plays", "listeners", "minutes_played")
+    sums = [F.sum("plays").alias("plays"), F.sum("ms").alias("ms")]
+    # Eight rows come of each, so the tasks are made smaller.
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    once = with_subtotals(per_user.repartition(tasks, "user_id"), ("event_date", "genre", "device")).groupBy("subset", *CUBE, "user_id").agg(*sums)
+    by_segment = once.groupBy("subset", *CUBE).agg(*sums, F.count("user_id").alias("listeners"))
+    totals = with_subtotals(by_segment, ("user_segment",)).groupBy("subset", *CUBE).agg(*sums, F.sum("listeners").alias("listeners"))
+    names = F.concat_ws(",", *[F.when(F.col("subset").bitwiseAND(1 << i) != 0, F.lit(c)) for i, c in enumerate(CUBE)])
+    return totals.select(names.alias("grouped_by"), *CUBE, "plays", "listeners", (F.coalesce("ms", F.lit(0)) / 60_000).alias("minutes_played"))
 
 
 # ---- SQL statements of the results above (DuckDB, over the landed tables) ----

@@ -6,7 +6,7 @@ each group before the shuffle."""
 import pytest
 
 from conftest import scale_dir
-from encore.plans import catalogue, charts, listening, session_reports
+from encore.plans import catalogue, charts, listening, session_reports, usage
 
 
 def _executed_plan(df) -> str:
@@ -41,3 +41,8 @@ def test_activity_reads_only_needed_columns_and_sorts_nothing(spark):
     assert "SortAggregate" not in final
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", final)
     assert schemas == ["struct<event_id:bigint,event_ts:timestamp,user_id:bigint,action:string>"]
+
+
+def test_cube_counts_listeners_without_spreading_subtotals(spark):
+    plan = _executed_plan(usage.listening_cube(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    assert "Expand" not in plan and plan.count("Generate explode") == 2
