@@ -6,6 +6,7 @@ each group before the shuffle."""
 import pytest
 
 from conftest import scale_dir
+from encore.operators import quality
 from encore.plans import catalogue, charts, listening, session_reports, usage
 
 
@@ -46,3 +47,11 @@ def test_activity_reads_only_needed_columns_and_sorts_nothing(spark):
 def test_cube_counts_listeners_without_spreading_subtotals(spark):
     plan = _executed_plan(usage.listening_cube(spark, scale_dir("sf0.01"))).split("== Initial Plan ==")[0]
     assert "Expand" not in plan and plan.count("Generate explode") == 2
+
+
+def test_duplicate_rows_are_counted_where_equal_rows_meet(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (None, "2")], "id int, label string")
+    for report in (quality.profile(rows), quality.duplicate_row_count(rows)):
+        read = _executed_plan(report).split("== Initial Plan ==")[0].split("REPARTITION_BY_COL")
+        assert len(read) == 2 and "Aggregate" not in read[1]
+        assert {r["duplicate_rows"] for r in report.collect()} == {2}
