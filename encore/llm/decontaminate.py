@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -162,12 +163,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     kinds = [f"{c} {t}" for c, t in (rows.dtypes[0], items.dtypes[0])]
     schema = f"{', '.join(kinds)}, start int, end int, edits int"
     passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / HELD_LETTERS)
-    found = spark.createDataFrame([], schema)
+    found = []
     for k in range(passes):
         index = build_index([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()])
         if index:
-            found = found.union(_search(rows, spark.sparkContext.broadcast(index), schema))
-    return found
+            found.append(_search(rows, spark.sparkContext.broadcast(index), schema))
+    # Rows made on the driver, even none, would go through Python workers of their own on every executor.
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 
 
 def _search(rows: DataFrame, held, schema: str) -> DataFrame:

@@ -25,14 +25,19 @@ from encore.sources.tables import load
 SKETCH_BITS = 18
 #: Cells in which each document's shingles are counted.
 CELLS = 256
+#: Documents whose shingles a task holds at once. Spark may hand it all of its texts in one batch.
+HELD = 500
 #: One multiplier per global token order; each breaks frequency ties in its own way.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The texts' shingle sets, for up to ``HELD`` rows at a time."""
     hasher = WordHasher()
     for batch in batches:
-        yield batch, [shingle_set(hasher.words(t.as_py()), words) for t in batch["text"]]
+        for start in range(0, len(batch), HELD):
+            part = batch.slice(start, HELD)
+            yield part, [shingle_set(hasher.words(t.as_py()), words) for t in part["text"]]
 
 
 def _lists(values: list[np.ndarray], kind: type = np.int64) -> pa.ListArray:

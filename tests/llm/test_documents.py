@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from encore.llm.decontaminate import build_index, find_leaks, leaks
 from encore.llm.license_scan import scan_licenses
-from encore.llm.ngram_join import similar_documents
+from encore.llm.ngram_join import HELD, _sets, similar_documents
 
 DOCS = "doc_id long, text string, id string, token string, n int"
 
@@ -55,6 +56,13 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, words, percent)
 
 
+def test_shingles_of_a_large_batch_are_held_in_parts():
+    texts = [f"text number {i}" for i in range(2 * HELD + 7)]
+    parts = list(_sets([pa.RecordBatch.from_pydict({"text": texts})], 3))
+    assert [len(sets) for _, sets in parts] == [HELD, HELD, 7]
+    assert [t for batch, _ in parts for t in batch["text"].to_pylist()] == texts
+
+
 def test_no_documents_have_no_groups(spark):
     assert similar_documents(docs(spark, [])).collect() == []
 
@@ -91,6 +99,15 @@ def test_leaks_survive_small_changes(spark):
     assert find_leaks(docs(spark, []), benchmark).collect() == []
 
 
+def test_leak_search_plans_only_the_search(spark):
+    """Rows made on the driver would start further Python workers beside those that search."""
+    texts = spark.range(3).selectExpr("id as doc_id", "id as item_id", "concat('the old ferry waits for nobody ', id) as text")
+    found = find_leaks(texts, texts)
+    plan = found._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "RDD" not in plan
+    assert found.count() == 3
+
+
 def test_leaks_in_other_scripts_and_marks(spark):
     items = ["“It’s late”, said the old keeper — “and the ferry won’t wait for anybody who’s still packing.”",
              "Какая река впадает в Каспийское море и как называется самый большой город на её берегу?", "Name the old ferry", "Too short"]
